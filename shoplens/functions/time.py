@@ -56,3 +56,9 @@ def within_days(ts: Column, first: dt.date, days: int = 1) -> Column:
     Parquet reader and skips row groups outside the days.
     """
     return (ts >= day_start(first)) & (ts < day_start(first + dt.timedelta(days=days)))
+
+
+def ms_between(later: Column, earlier: Column) -> Column:
+    """Whole milliseconds from ``earlier`` to ``later``, the microsecond difference truncated toward zero."""
+    micros = F.unix_micros(later) - F.unix_micros(earlier)
+    return F.when(micros >= 0, F.floor(micros / 1000)).otherwise(F.ceil(micros / 1000)).cast("bigint")

@@ -14,6 +14,7 @@ from shoplens.functions.json import field_present, field_text, nonempty_string,
 from shoplens.functions.time import epoch_ms, hour2, utc_date
 
 START, EVENT = "start", "event"
+REJECT_REASON = "body is not a single JSON object"
 
 LAUNCH_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "evid", "pgid", "npgid", "itemid"]
@@ -48,10 +49,7 @@ def rejects(logs: DataFrame) -> DataFrame:
             "ingest_ts",
             "collector",
             "body",
-            F.when(F.col("body").isNull(), F.lit("empty body"))
-            .when(F.try_parse_json("body").isNull(), F.lit("not valid JSON"))
-            .otherwise(F.lit("not a single JSON object"))
-            .alias("reason"),
+            F.lit(REJECT_REASON).alias("reason"),
         )
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.json import blank_to_null, field_text
 from shoplens.functions.numbers import money
+from shoplens.functions.time import ms_between
 from shoplens.operators import cdc
 from shoplens.operators.orders import latest_by_id
 
@@ -58,7 +59,8 @@ def within_bound(line_ts, order_ts) -> F.Column:
 
 
 def gap_ms(line_ts, order_ts) -> F.Column:
-    return F.unix_millis(line_ts) - F.unix_millis(order_ts)
+    """Line arrival minus order arrival in whole milliseconds."""
+    return ms_between(line_ts, order_ts)
 
 
 def interval_join(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
@@ -152,11 +154,10 @@ def unmatched(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     o = order_rows.select(F.col("id").alias("o_id"), F.col("ingest_ts").alias("o_ts"))
     joined = line_rows.join(o, F.col("order_id") == F.col("o_id"), "left")
     gap = gap_ms(F.col("ingest_ts"), F.col("o_ts"))
-    bound_ms = JOIN_BOUND_SECONDS * 1000
     reason = (
         F.when(F.col("o_id").isNull(), F.lit("no_order"))
-        .when(gap < -bound_ms, F.lit("too_early"))
-        .when(gap > bound_ms, F.lit("too_late"))
+        .when(F.col("ingest_ts") < F.col("o_ts") - F.expr(f"INTERVAL {JOIN_BOUND_SECONDS} SECONDS"), F.lit("too_early"))
+        .when(F.col("ingest_ts") > F.col("o_ts") + F.expr(f"INTERVAL {JOIN_BOUND_SECONDS} SECONDS"), F.lit("too_late"))
     )
     return joined.select(
         F.col("id").alias("order_detail_id"),

@@ -5,7 +5,7 @@ import datetime as dt
 #: Report day used when a caller names none.
 DAY = dt.date(2024, 3, 10)
 #: Keyword used when a caller names none.
-KEYWORD = "widget"
+KEYWORD = "Blue Jacket"
 #: One-based page and its size for the paged search.
 PAGE = 2
 PAGE_SIZE = 10

@@ -15,21 +15,18 @@ from pyspark.sql import functions as F
 from shoplens.functions.json import field_text, parse_object
 from shoplens.operators import activity, alerts, cdc, intake, orders, sales, users
 from shoplens.plans.sales import priced_lines
-from shoplens.session import work_dir
+from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable, overwrite_partitions
 from shoplens.sources.tables import read_table
 
-#: Batch number used by a full rebuild from the whole table.
-FULL_REBUILD = 0
-
-
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out or work_dir(spark, name)
+def _out(spark: SparkSession, out: str | None, name: str, root: str) -> str:
+    """The job's output folder: ``out``, or a folder for this job and this input under the work folder."""
+    return out or work_dir(spark, f"{name}/{input_tag(root)}")
 
 
 def daily_active_devices_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the DAU table partitioned by ``log_date`` and return it as read back."""
-    path = _out(spark, out, "daily_active_devices")
+    path = _out(spark, out, "daily_active_devices", root)
     table = activity.daily_active_devices(intake.launches(read_table(spark, root, "app_logs")))
     overwrite_partitions(table, path, ["log_date"])
     cols = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "type", "vs", "log_hour", "ts"]
@@ -38,7 +35,7 @@ def daily_active_devices_job(spark: SparkSession, root: str, out: str | None = N
 
 def log_archive_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Archive every raw body unchanged, one folder per UTC day of receipt; return the archive."""
-    path = _out(spark, out, "log_archive")
+    path = _out(spark, out, "log_archive", root)
     rows = read_table(spark, root, "app_logs").select(
         "seq", "ingest_ts", F.to_date("ingest_ts").alias("dt"), F.col("body").alias("line")
     )
@@ -53,7 +50,7 @@ def log_intake_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     ``topic`` ('start', 'event' or 'rejects') and day; the raw archive is a
     second table partitioned by day.
     """
-    path = _out(spark, out, "log_intake")
+    path = _out(spark, out, "log_intake", root)
     logs = read_table(spark, root, "app_logs")
     with_obj = intake.with_object(logs)
     ok = F.col("obj").isNotNull()
@@ -73,7 +70,7 @@ def log_intake_job(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def cdc_routing_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route the change feed to one folder per topic; return the routed records."""
-    path = _out(spark, out, "cdc_routing")
+    path = _out(spark, out, "cdc_routing", root)
     overwrite_partitions(cdc.route(read_table(spark, root, "change_feed")), path, ["topic"])
     return spark.read.parquet(path).select("entry_id", "pos", "topic", "ingest_ts", "record")
 
@@ -85,10 +82,11 @@ def order_table(path: str) -> KeyedTable:
 
 def order_facts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert valid orders by id into a table partitioned by ``create_date``; bad orders go to rejects."""
-    path = _out(spark, out, "order_facts")
+    path = _out(spark, out, "order_facts", root)
     feed = read_table(spark, root, "change_feed")
     table = order_table(f"{path}/orders")
-    table.write_batch(orders.facts(orders.valid(feed), with_position=True), FULL_REBUILD)
+    table.write_batch(orders.facts(orders.valid(feed), with_position=True))
+    table.compact(spark)
     orders.rejects(feed).write.mode("overwrite").parquet(f"{path}/rejects")
     return table.latest(spark).select(*orders.ORDER_FIELDS, "create_date", "create_hour")
 
@@ -100,9 +98,9 @@ def user_table(path: str) -> KeyedTable:
 
 def user_dimension_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep the type-1 user table: upsert every user version by id, compact, return one row per id."""
-    path = _out(spark, out, "user_dimension")
+    path = _out(spark, out, "user_dimension", root)
     table = user_table(f"{path}/users")
-    table.write_batch(users.versions(read_table(spark, root, "change_feed")), FULL_REBUILD)
+    table.write_batch(users.versions(read_table(spark, root, "change_feed")))
     table.compact(spark)
     return table.latest(spark).select(*users.USER_COLUMNS)
 
@@ -117,12 +115,13 @@ def sale_detail_job(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Lines whose price cannot be read go to a rejects folder instead of the table.
     """
-    path = _out(spark, out, "sale_detail")
+    path = _out(spark, out, "sale_detail", root)
     feed = read_table(spark, root, "change_feed")
     matched = sales.interval_join(priced_lines(feed), orders.valid(feed))
     rows = sales.wide(matched, users.latest(users.versions(feed))).select(*sales.SALE_COLUMNS, "sale_ts")
     table = sale_table(f"{path}/sales")
-    table.write_batch(rows, FULL_REBUILD)
+    table.write_batch(rows)
+    table.compact(spark)
     bad_lines = sales.line_versions(feed).filter(F.col("order_price").isNull())
     bad_lines.select("entry_id", "pos", "id", "record").write.mode("overwrite").parquet(f"{path}/rejects")
     return table.latest(spark).select(*sales.SALE_COLUMNS)
@@ -135,9 +134,10 @@ def alert_table(path: str) -> KeyedTable:
 
 def coupon_alerts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compute coupon-abuse alerts from the behaviour events and upsert them by alert id."""
-    path = _out(spark, out, "coupon_alerts")
+    path = _out(spark, out, "coupon_alerts", root)
     table = alert_table(f"{path}/alerts")
-    table.write_batch(alerts.alerts(intake.behaviour(read_table(spark, root, "app_logs"))), FULL_REBUILD)
+    table.write_batch(alerts.alerts(intake.behaviour(read_table(spark, root, "app_logs"))))
+    table.compact(spark)
     return table.latest(spark).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
 
 
@@ -154,7 +154,7 @@ def keyed_upsert_job(spark: SparkSession, root: str, out: str | None = None) ->
     would be. The result is one row per (topic, id) with the number of distinct
     records seen for it, which neither the split nor the retry changes.
     """
-    path = _out(spark, out, "keyed_upsert")
+    path = _out(spark, out, "keyed_upsert", root)
     routed = cdc.route(read_table(spark, root, "change_feed")).withColumn("obj", parse_object(F.col("record")))
     keyed = routed.select(
         "topic",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.time import ms_between
 from shoplens.operators import orders, sales, users
 from shoplens.sources.tables import read_table
 
@@ -74,7 +75,7 @@ def late_user_sales_recovery(spark: SparkSession, root: str) -> DataFrame:
         "order_id",
         "user_id",
         "sale_ts",
-        (F.unix_millis("user_first_seen") - F.unix_millis("sale_ts")).alias("user_lag_ms"),
+        ms_between(F.col("user_first_seen"), F.col("sale_ts")).alias("user_lag_ms"),
     )
 
 

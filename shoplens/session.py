@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -65,3 +67,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The context's reliable checkpoint folder, set from ``work_dir`` when the session names none."""
     work_dir(spark, "checkpoints")
     return spark.sparkContext.getCheckpointDir()
+
+
+def input_tag(root: str) -> str:
+    """A folder-name-safe tag of an input folder, so outputs of different inputs never mix."""
+    name = re.sub(r"[^A-Za-z0-9._-]+", "_", root.rstrip("/").split("/")[-1]) or "input"
+    return f"{name}-{hashlib.sha1(root.encode()).hexdigest()[:10]}"

@@ -36,6 +36,11 @@ class KeyedTable:
     ``keys`` identify a row; ``order`` columns rank versions of a key (largest
     wins); ``partition_cols`` (such as a day) are kept inside every batch folder
     so day filters prune files in every batch.
+
+    Batch folders are immutable once written, except that writing the same
+    batch number again replaces it (a retried micro-batch writes the same rows).
+    A job that rebuilds from its whole input appends a new batch; its rows equal
+    the stored ones, so the table as read does not change.
     """
 
     def __init__(self, path: str, keys: list[str], order: list[str], partition_cols: list[str] | None = None):
@@ -52,12 +57,52 @@ class KeyedTable:
     def snapshots(self) -> str:
         return f"{self.path}/snapshots"
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch; writing the same ``batch_id`` again replaces it, so retries are harmless."""
+    def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
+        try:
+            return spark.read.option("basePath", folder).parquet(folder)
+        except Exception as err:  # an absent or empty folder means no rows yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    @staticmethod
+    def _numbers(df: DataFrame | None, name: str) -> list[int]:
+        """Numbers in ``<name>=N`` folder names of the files of ``df`` (a listing, no data read)."""
+        if df is None:
+            return []
+        found = set()
+        for f in df.inputFiles():
+            for part in f.split("/"):
+                if part.startswith(f"{name}="):
+                    found.add(int(part.split("=", 1)[1]))
+        return sorted(found)
+
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        return self._numbers(self._read(spark, self.batches), "batch_id")
+
+    def snapshot_upto(self, spark: SparkSession) -> int | None:
+        ups = self._numbers(self._read(spark, self.snapshots), "upto")
+        return ups[-1] if ups else None
+
+    def next_batch_id(self, spark: SparkSession) -> int:
+        known = self.batch_ids(spark)
+        upto = self.snapshot_upto(spark)
+        if upto is not None:
+            known.append(upto)
+        return max(known) + 1 if known else 0
+
+    def write_batch(self, df: DataFrame, batch_id: int | None = None) -> int:
+        """Write one batch and return its number; the same number again replaces that batch only.
+
+        Without a number the batch is appended after every batch written so far.
+        """
+        if batch_id is None:
+            batch_id = self.next_batch_id(df.sparkSession)
         writer = df.write.mode("overwrite")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         writer.parquet(f"{self.batches}/batch_id={int(batch_id)}")
+        return int(batch_id)
 
     def write_batches(self, df: DataFrame, batch_col: str) -> None:
         """Write many batches in one pass, ``batch_col`` naming each row's batch; each batch folder is
@@ -70,22 +115,13 @@ class KeyedTable:
         )
         writer.parquet(self.batches)
 
-    def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
-        try:
-            return spark.read.option("basePath", folder).parquet(folder)
-        except Exception as err:  # an absent folder means no rows yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
     def versions(self, spark: SparkSession) -> DataFrame | None:
         """Every stored row: the newest snapshot plus the batches written after it."""
-        snaps = self._read(spark, self.snapshots)
+        upto = self.snapshot_upto(spark)
         batches = self._read(spark, self.batches)
-        if snaps is None:
+        if upto is None:
             return None if batches is None else batches.drop("batch_id")
-        upto = snaps.agg(F.max("upto")).first()[0]
-        base = snaps.filter(F.col("upto") == upto).drop("upto")
+        base = self._read(spark, self.snapshots).filter(F.col("upto") == upto).drop("upto")
         if batches is None:
             return base
         return base.unionByName(batches.filter(F.col("batch_id") > upto).drop("batch_id"))
@@ -102,15 +138,14 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Fold the table into a new snapshot holding one row per key; older folders stay readable."""
-        batches = self._read(spark, self.batches)
-        if batches is None:
+        ids = self.batch_ids(spark)
+        if not ids:
             return
-        upto = batches.agg(F.max("batch_id")).first()[0]
-        snaps = self._read(spark, self.snapshots)
-        if snaps is not None and snaps.agg(F.max("upto")).first()[0] >= upto:
+        upto = self.snapshot_upto(spark)
+        if upto is not None and upto >= ids[-1]:
             return
         latest = self.latest(spark)
         writer = latest.write.mode("overwrite")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
-        writer.parquet(f"{self.snapshots}/upto={int(upto)}")
+        writer.parquet(f"{self.snapshots}/upto={ids[-1]}")

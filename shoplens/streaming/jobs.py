@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import alerts, cdc, intake, orders, sales, users
 from shoplens.plans import jobs
-from shoplens.session import work_dir
+from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable
 from shoplens.sources.tables import stream_table
 
@@ -33,8 +33,8 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> None:
         query.awaitTermination()
 
 
-def _paths(spark: SparkSession, out: str | None, name: str) -> tuple[str, str]:
-    base = out or work_dir(spark, name)
+def _paths(spark: SparkSession, out: str | None, name: str, root: str) -> tuple[str, str]:
+    base = out or work_dir(spark, f"{name}/{input_tag(root)}")
     return f"{base}/data", f"{base}/checkpoints"
 
 
@@ -43,7 +43,7 @@ def stream_log_intake(
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Stamp, route, quarantine and archive logs as they arrive; return the routed records."""
-    data, ckpt = _paths(spark, out, "stream_log_intake")
+    data, ckpt = _paths(spark, out, "stream_log_intake", root)
     logs = stream_table(spark, root, "app_logs", glob, files_per_batch)
     routed_table = KeyedTable(f"{data}/routed", ["seq"], ["seq"], ["topic"])
 
@@ -68,7 +68,7 @@ def stream_daily_active_devices(
     and is then evicted. Rows are appended to a table partitioned by day through
     the file sink, whose log makes each micro-batch exactly-once.
     """
-    data, ckpt = _paths(spark, out, "stream_daily_active_devices")
+    data, ckpt = _paths(spark, out, "stream_daily_active_devices", root)
     launches = intake.launches(stream_table(spark, root, "app_logs", glob, files_per_batch))
     firsts = (
         launches.withColumn("day", F.date_trunc("day", F.col("ingest_ts")))
@@ -89,7 +89,7 @@ def stream_cdc_routing(
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Route change entries as they arrive; copies are dropped in state and collapse in the keyed sink."""
-    data, ckpt = _paths(spark, out, "stream_cdc_routing")
+    data, ckpt = _paths(spark, out, "stream_cdc_routing", root)
     routed = cdc.route(_feed_stream(spark, root, glob, files_per_batch))
     table = KeyedTable(f"{data}/routed", ["entry_id", "pos"], ["ingest_ts"], ["topic"])
     _run(routed.writeStream.foreachBatch(lambda df, bid: table.write_batch(df, bid)), f"{ckpt}/routing", trigger)
@@ -101,7 +101,7 @@ def stream_order_facts(
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Upsert order facts by id per micro-batch; bad orders go to a rejects folder."""
-    data, ckpt = _paths(spark, out, "stream_order_facts")
+    data, ckpt = _paths(spark, out, "stream_order_facts", root)
     feed = _feed_stream(spark, root, glob, files_per_batch)
     table = jobs.order_table(f"{data}/orders")
 
@@ -122,7 +122,7 @@ def stream_user_dimension(
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Upsert user versions by id per micro-batch; the largest change-log position wins whatever the arrival order."""
-    data, ckpt = _paths(spark, out, "stream_user_dimension")
+    data, ckpt = _paths(spark, out, "stream_user_dimension", root)
     table = jobs.user_table(f"{data}/users")
     versions = users.versions(_feed_stream(spark, root, glob, files_per_batch))
     _run(versions.writeStream.foreachBatch(lambda df, bid: table.write_batch(df, bid)), f"{ckpt}/users", trigger)
@@ -141,7 +141,7 @@ def stream_sale_detail(
     user version from its future; sales whose buyer has not arrived yet are
     left out, as a live run must.
     """
-    data, ckpt = _paths(spark, out, "stream_sale_detail")
+    data, ckpt = _paths(spark, out, "stream_sale_detail", root)
     stream_user_dimension(spark, root, f"{data}/user_dimension", glob, files_per_batch, trigger)
     user_versions = jobs.user_table(f"{data}/user_dimension/data/users")
     feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
@@ -176,7 +176,7 @@ def stream_coupon_alerts(
     late event can change it; each micro-batch keeps the last alerting window
     per device and minute and upserts it by alert id.
     """
-    data, ckpt = _paths(spark, out, "stream_coupon_alerts")
+    data, ckpt = _paths(spark, out, "stream_coupon_alerts", root)
     events = intake.behaviour(stream_table(spark, root, "app_logs", glob, files_per_batch)).withWatermark(
         "ingest_ts", lateness
     )
