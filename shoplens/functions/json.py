@@ -9,7 +9,7 @@ A leading ``{`` then makes that value an object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARK = "#end#"
@@ -24,6 +24,22 @@ def parse_object(text: Column) -> Column:
     return F.when(whole & text.rlike(r"^\s*\{"), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_object(df: DataFrame, text_col: str, name: str = "obj") -> DataFrame:
+    """Add column ``name``: the text column parsed as a JSON object (VARIANT), null when it is not one.
+
+    The text is parsed exactly once per row. The parse sits in a generator
+    (``explode`` of a one-element array), which the optimizer neither inlines
+    into later projections nor crosses with filters; as a plain projection the
+    parse would be copied into every filter and field extraction that uses it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(f',"{_MARK}"]')))
+    staged = df.select("*", F.explode(F.array(wrapped)).alias("_wrapped"))
+    w = F.col("_wrapped")
+    whole = (F.try_variant_get(w, "$[1]", "string") == F.lit(_MARK)) & F.try_variant_get(w, "$[2]", "variant").isNull()
+    is_object = whole & F.col(text_col).rlike(r"^\s*\{")
+    return staged.withColumn(name, F.when(is_object, F.try_variant_get(w, "$[0]", "variant"))).drop("_wrapped")
+
+
 def field_text(obj: Column, key: str) -> Column:
     """A top-level field as text: strings as they are, numbers as their digits, JSON null or absent as null."""
     return F.try_variant_get(obj, f"$.{key}", "string")

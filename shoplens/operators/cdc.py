@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import field_text, parse_object
+from shoplens.functions.json import field_text, with_object
 
 SHOP_DB = "shop_db"
 ROW_DATA = "ROWDATA"
@@ -53,13 +53,34 @@ def entries_once(feed: DataFrame, columns: list[str]) -> DataFrame:
     return distinct_entries(feed, columns)
 
 
+def routed_entries(feed: DataFrame) -> DataFrame:
+    """Distinct entries of every routed (table, operation) pair, deduplicated in one shuffle.
+
+    Jobs that need orders, lines and users together take their tables from
+    this one frame: the deduplication exchange below it is identical in every
+    branch, so Spark computes it once and reuses it.
+    """
+    routed = row_changes(feed).filter(topic_of(F.col("table_name"), F.col("op")).isNotNull())
+    return entries_once(routed, ["entry_id", "ingest_ts", "table_name", "op", "rows"])
+
+
+def table_entries(feed: DataFrame, table: str, ops: list[str], shared: DataFrame | None = None) -> DataFrame:
+    """Distinct entries of one table and some operations: ``entry_id, ingest_ts, op, rows``.
+
+    With ``shared`` (from ``routed_entries``) the entries are taken from it;
+    otherwise only this table's entries are read and deduplicated.
+    """
+    if shared is not None:
+        picked = shared.filter((F.col("table_name") == F.lit(table)) & F.col("op").isin(*ops))
+        return picked.select("entry_id", "ingest_ts", "op", "rows")
+    return entries_once(of_table(feed, table, ops), ["entry_id", "ingest_ts", "op", "rows"])
+
+
 def elements(entries: DataFrame) -> DataFrame:
     """One row per element of ``rows``: ``pos`` (zero-based), ``record`` (the text) and ``obj``
     (the parsed object, null when the text is not one JSON object)."""
     others = [c for c in entries.columns if c != "rows"]
-    return entries.select(*others, F.posexplode("rows").alias("pos", "record")).withColumn(
-        "obj", parse_object(F.col("record"))
-    )
+    return with_object(entries.select(*others, F.posexplode("rows").alias("pos", "record")), "record")
 
 
 def topic_of(table, op) -> F.Column:

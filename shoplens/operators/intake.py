@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import json as js
 from shoplens.functions.json import field_present, field_text, nonempty_string, parse_object
 from shoplens.functions.time import epoch_ms, hour2, utc_date
 
@@ -22,7 +23,7 @@ EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "evid", "pgid", "npgid", "i
 
 def with_object(logs: DataFrame) -> DataFrame:
     """Add ``obj``: the body as a VARIANT when it is exactly one JSON object, else null."""
-    return logs.withColumn("obj", parse_object(F.col("body")))
+    return js.with_object(logs, "body")
 
 
 def parsed(logs: DataFrame) -> DataFrame:

@@ -42,9 +42,9 @@ ORDER_FIELDS = [
 TEXT_FIELDS = [f for f in ORDER_FIELDS if f not in ("total_amount", "create_time")]
 
 
-def order_elements(feed: DataFrame) -> DataFrame:
+def order_elements(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Parsed after-images of inserted orders: ``entry_id, pos, ingest_ts, record, obj``."""
-    kept = cdc.entries_once(cdc.of_table(feed, "order_info", ["INSERT"]), ["entry_id", "ingest_ts", "rows"])
+    kept = cdc.table_entries(feed, "order_info", ["INSERT"], shared).drop("op")
     return cdc.elements(kept).filter(F.col("obj").isNotNull())
 
 
@@ -67,9 +67,9 @@ def decode(elements: DataFrame) -> DataFrame:
     )
 
 
-def decoded(feed: DataFrame) -> DataFrame:
+def decoded(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Inserted orders with a non-empty id, typed; amount and time may be null."""
-    return decode(order_elements(feed)).filter(F.col("id").isNotNull())
+    return decode(order_elements(feed, shared)).filter(F.col("id").isNotNull())
 
 
 def latest_by_id(rows: DataFrame, key: str = "id") -> DataFrame:
@@ -80,9 +80,9 @@ def latest_by_id(rows: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def valid(feed: DataFrame) -> DataFrame:
+def valid(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Valid orders, one per id: readable amount and creation time, the latest image winning."""
-    good = decoded(feed).filter(F.col("total_amount").isNotNull() & F.col("create_time").isNotNull())
+    good = decoded(feed, shared).filter(F.col("total_amount").isNotNull() & F.col("create_time").isNotNull())
     return latest_by_id(good).withColumns(
         {"create_date": utc_date(F.col("create_time")), "create_hour": hour2(F.col("create_time"))}
     )

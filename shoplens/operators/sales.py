@@ -22,9 +22,9 @@ JOIN_BOUND_SECONDS = 3600
 _INT = r"^\s*[+-]?\d+\s*$"
 
 
-def line_images(feed: DataFrame) -> DataFrame:
+def line_images(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Every parsed inserted order-line image, typed; id, price and the rest may be null."""
-    kept = cdc.entries_once(cdc.of_table(feed, "order_detail", ["INSERT"]), ["entry_id", "ingest_ts", "rows"])
+    kept = cdc.table_entries(feed, "order_detail", ["INSERT"], shared).drop("op")
     obj = F.col("obj")
     text = {f: blank_to_null(field_text(obj, f)) for f in ("id", "order_id", "sku_id", "sku_name", "img_url")}
     num = field_text(obj, "sku_num")
@@ -43,14 +43,14 @@ def line_images(feed: DataFrame) -> DataFrame:
     )
 
 
-def line_versions(feed: DataFrame) -> DataFrame:
+def line_versions(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Every inserted order-line image with a non-empty id, typed; price may be null."""
-    return line_images(feed).filter(F.col("id").isNotNull())
+    return line_images(feed, shared).filter(F.col("id").isNotNull())
 
 
-def lines(feed: DataFrame) -> DataFrame:
+def lines(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """One row per line id, the latest image winning."""
-    return latest_by_id(line_versions(feed))
+    return latest_by_id(line_versions(feed, shared))
 
 
 def within_bound(line_ts, order_ts) -> F.Column:

@@ -17,11 +17,9 @@ from shoplens.operators.orders import latest_by_id
 USER_COLUMNS = ["id", "login_name", "user_level", "gender", "birthday"]
 
 
-def versions(feed: DataFrame) -> DataFrame:
+def versions(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Every inserted or updated user image with a non-empty id, typed."""
-    kept = cdc.entries_once(
-        cdc.of_table(feed, "user_info", ["INSERT", "UPDATE"]), ["entry_id", "ingest_ts", "op", "rows"]
-    )
+    kept = cdc.table_entries(feed, "user_info", ["INSERT", "UPDATE"], shared)
     obj = F.col("obj")
     return (
         cdc.elements(kept)

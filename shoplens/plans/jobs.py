@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import field_text, parse_object
+from shoplens.functions.json import field_text, with_object
 from shoplens.operators import activity, alerts, cdc, intake, orders, sales, users
-from shoplens.plans.sales import priced_lines
+from shoplens.plans.sales import sale_rows_of
 from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable, overwrite_partitions
 from shoplens.sources.tables import read_table
@@ -117,8 +117,7 @@ def sale_detail_job(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     path = _out(spark, out, "sale_detail", root)
     feed = read_table(spark, root, "change_feed")
-    matched = sales.interval_join(priced_lines(feed), orders.valid(feed))
-    rows = sales.wide(matched, users.latest(users.versions(feed))).select(*sales.SALE_COLUMNS, "sale_ts")
+    rows = sale_rows_of(feed).select(*sales.SALE_COLUMNS, "sale_ts")
     table = sale_table(f"{path}/sales")
     table.write_batch(rows)
     table.compact(spark)
@@ -155,7 +154,7 @@ def keyed_upsert_job(spark: SparkSession, root: str, out: str | None = None) ->
     records seen for it, which neither the split nor the retry changes.
     """
     path = _out(spark, out, "keyed_upsert", root)
-    routed = cdc.route(read_table(spark, root, "change_feed")).withColumn("obj", parse_object(F.col("record")))
+    routed = with_object(cdc.route(read_table(spark, root, "change_feed")), "record")
     keyed = routed.select(
         "topic",
         field_text(F.col("obj"), "id").alias("id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import ms_between
-from shoplens.operators import orders, sales, users
+from shoplens.operators import cdc, orders, sales, users
 from shoplens.sources.tables import read_table
 
 
@@ -14,16 +14,21 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "change_feed")
 
 
-def priced_lines(feed: DataFrame) -> DataFrame:
+def priced_lines(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Lines with a readable price, one per line id."""
-    return orders.latest_by_id(sales.line_versions(feed).filter(F.col("order_price").isNotNull()))
+    return orders.latest_by_id(sales.line_versions(feed, shared).filter(F.col("order_price").isNotNull()))
+
+
+def sale_rows_of(feed: DataFrame, how: str = "inner") -> DataFrame:
+    """Sale rows from a change feed, orders, lines and users taken from one deduplicated pass."""
+    shared = cdc.routed_entries(feed)
+    matched = sales.interval_join(priced_lines(feed, shared), orders.valid(feed, shared))
+    return sales.wide(matched, users.latest(users.versions(feed, shared)), how)
 
 
 def sale_rows(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:
     """Sale rows with the arrival columns kept (``sale_ts``, ``user_first_seen``)."""
-    feed = _feed(spark, root)
-    matched = sales.interval_join(priced_lines(feed), orders.valid(feed))
-    return sales.wide(matched, users.latest(users.versions(feed)), how)
+    return sale_rows_of(_feed(spark, root), how)
 
 
 def sale_detail_wide(spark: SparkSession, root: str) -> DataFrame:

@@ -70,10 +70,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Column each raw table is spread on when it arrives in too few splits.
+SPREAD_KEYS = {"app_logs": "seq", "change_feed": "entry_id", "search_requests": "request_id"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one raw table with its declared schema."""
+    """Batch read of one raw table with its declared schema.
+
+    A table stored as a few large row groups arrives in fewer splits than the
+    session has cores, and every parse of a JSON body would then run in one
+    task. Such a read is hash-partitioned on the table's key into the shuffle
+    partition count (for the change feed that is also the partitioning its
+    deduplication needs, so that shuffle is not repeated). A table that already
+    arrives in enough splits, as any large table does, is read as it is.
+    """
     ensure_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    key = SPREAD_KEYS.get(name)
+    cores = spark.sparkContext.defaultParallelism
+    if key is not None and cores > 1 and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    return df
 
 
 def stream_table(
