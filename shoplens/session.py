@@ -13,15 +13,21 @@ from pyspark.sql import SparkSession
 ZONE = "UTC"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shoplens") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shoplens", local_memory: str = "16g"
+) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     On a cluster, pass the cluster's master and a shuffle partition count
     sized so that one shuffle partition holds roughly 128-256 MB; AQE then
-    coalesces small partitions and splits skewed ones at run time.
+    coalesces small partitions and splits skewed ones at run time. In local
+    mode the driver is the only executor, so it gets ``local_memory``.
     """
+    builder = SparkSession.builder.master(master)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

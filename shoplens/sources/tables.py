@@ -110,6 +110,12 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def read_landing(spark: SparkSession, folder: str, name: str, glob: str | None = None) -> DataFrame:
+    """Batch read of the files a stream of ``name`` takes from its landing folder."""
+    ensure_utc(spark)
+    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet").parquet(folder)
+
+
 class Tables:
     """The raw tables of one folder, read lazily with fixed schemas."""
 

@@ -15,7 +15,7 @@ from shoplens.operators import alerts, cdc, intake, orders, sales, users
 from shoplens.plans import jobs
 from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable
-from shoplens.sources.tables import stream_table
+from shoplens.sources.tables import read_landing, stream_table
 
 #: How late a change entry may arrive and still be deduplicated in state; copies
 #: later than this are still harmless because every sink is keyed.
@@ -173,23 +173,34 @@ def stream_coupon_alerts(
     """Coupon-abuse alerts from sliding event-time windows, final once the watermark passes a window.
 
     Windows are aggregated in append mode, so each is emitted once, after no
-    late event can change it; each micro-batch keeps the last alerting window
-    per device and minute and upserts it by alert id.
+    event within the allowed lateness can change it. Each micro-batch keeps
+    the last alerting window per device and minute, looks up the window's
+    actions in the received logs (the landing folder the stream reads), and
+    upserts the alert by id.
     """
     data, ckpt = _paths(spark, out, "stream_coupon_alerts", root)
     events = intake.behaviour(stream_table(spark, root, "app_logs", glob, files_per_batch)).withWatermark(
         "ingest_ts", lateness
     )
-    windows = alerts.stream_windows(events)
     table = jobs.alert_table(f"{data}/alerts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(alerts.alerts_from_windows(batch), batch_id)
-
-    _run(windows.writeStream.outputMode("append").foreachBatch(write), f"{ckpt}/alerts", trigger)
+        last = alerts.last_per_minute(alerts.alerting_of(batch)).persist()
+        if last.isEmpty():
+            last.unpersist()
+            return
+        bounds = last.agg(F.min("start").alias("lo"), F.max("start").alias("hi")).first()
+        lo = bounds["lo"] * alerts.PANE_MS
+        hi = (bounds["hi"] + alerts.PANES_PER_WINDOW) * alerts.PANE_MS
+        received = read_landing(spark, root, "app_logs", glob).filter(
+            (F.col("ingest_ts") >= F.timestamp_millis(F.lit(lo))) & (F.col("ingest_ts") < F.timestamp_millis(F.lit(hi)))
+        )
+        table.write_batch(alerts.alerts_with_actions(last, intake.behaviour(received)), batch_id)
+        last.unpersist()
+
+    _run(alerts.stream_windows(events).writeStream.outputMode("append").foreachBatch(write), f"{ckpt}/alerts", trigger)
     latest = table.latest(spark)
-    cols = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
     if latest is None:
         schema = "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint"
         return spark.createDataFrame([], schema)
-    return latest.select(*cols)
+    return latest.select("alert_id", "mid", "uids", "item_ids", "events", "ts")
