@@ -85,11 +85,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     arrives in enough splits, as any large table does, is read as it is.
     """
     ensure_utc(spark)
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)), name)
+
+
+def spread(df: DataFrame, name: str) -> DataFrame:
+    """Hash-partition a batch of raw rows on the table's key when it has fewer partitions than cores."""
+    spark = df.sparkSession
     key = SPREAD_KEYS.get(name)
     cores = spark.sparkContext.defaultParallelism
     if key is not None and cores > 1 and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
     return df
 
 

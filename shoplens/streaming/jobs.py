@@ -15,7 +15,7 @@ from shoplens.operators import alerts, cdc, intake, orders, sales, users
 from shoplens.plans import jobs
 from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable
-from shoplens.sources.tables import read_landing, stream_table
+from shoplens.sources.tables import read_landing, spread, stream_table
 
 #: How late a change entry may arrive and still be deduplicated in state; copies
 #: later than this are still harmless because every sink is keyed.
@@ -48,10 +48,12 @@ def stream_log_intake(
     routed_table = KeyedTable(f"{data}/routed", ["seq"], ["seq"], ["topic"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed_table.write_batch(intake.route(batch), batch_id)
-        intake.rejects(batch).write.mode("overwrite").parquet(f"{data}/rejects/batch_id={batch_id}")
-        archive = batch.select("seq", "ingest_ts", F.to_date("ingest_ts").alias("dt"), F.col("body").alias("line"))
+        rows = spread(batch, "app_logs").persist()
+        routed_table.write_batch(intake.route(rows), batch_id)
+        intake.rejects(rows).write.mode("overwrite").parquet(f"{data}/rejects/batch_id={batch_id}")
+        archive = rows.select("seq", "ingest_ts", F.to_date("ingest_ts").alias("dt"), F.col("body").alias("line"))
         archive.write.mode("overwrite").partitionBy("dt").parquet(f"{data}/archive/batch_id={batch_id}")
+        rows.unpersist()
 
     _run(logs.writeStream.foreachBatch(write), f"{ckpt}/intake", trigger)
     return routed_table.latest(spark).select("seq", "ingest_ts", "dt", "topic", "record")
