@@ -119,16 +119,3 @@ def read_landing(spark: SparkSession, folder: str, name: str, glob: str | None =
     """Batch read of the files a stream of ``name`` takes from its landing folder."""
     ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet").parquet(folder)
-
-
-class Tables:
-    """The raw tables of one folder, read lazily with fixed schemas."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
