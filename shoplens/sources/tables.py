@@ -115,6 +115,17 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def spread_stream(df: DataFrame, name: str) -> DataFrame:
+    """Hash-partition each micro-batch of a raw stream on the table's key.
+
+    A landing folder of a few large files yields micro-batches of a few
+    partitions, and the JSON parse and window expansion after it would run in
+    that many tasks. Streams whose per-row work is heavy spread their raw rows
+    first; the shuffle moves the narrow raw rows once per micro-batch.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), SPREAD_KEYS[name])
+
+
 def read_landing(spark: SparkSession, folder: str, name: str, glob: str | None = None) -> DataFrame:
     """Batch read of the files a stream of ``name`` takes from its landing folder."""
     ensure_utc(spark)

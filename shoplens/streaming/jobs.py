@@ -15,7 +15,7 @@ from shoplens.operators import alerts, cdc, intake, orders, sales, users
 from shoplens.plans import jobs
 from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable
-from shoplens.sources.tables import read_landing, spread, stream_table
+from shoplens.sources.tables import read_landing, spread, spread_stream, stream_table
 
 #: How late a change entry may arrive and still be deduplicated in state; copies
 #: later than this are still harmless because every sink is keyed.
@@ -71,7 +71,7 @@ def stream_daily_active_devices(
     the file sink, whose log makes each micro-batch exactly-once.
     """
     data, ckpt = _paths(spark, out, "stream_daily_active_devices", root)
-    launches = intake.launches(stream_table(spark, root, "app_logs", glob, files_per_batch))
+    launches = intake.launches(spread_stream(stream_table(spark, root, "app_logs", glob, files_per_batch), "app_logs"))
     firsts = (
         launches.withColumn("day", F.date_trunc("day", F.col("ingest_ts")))
         .withWatermark("day", "25 hours")
@@ -181,9 +181,8 @@ def stream_coupon_alerts(
     upserts the alert by id.
     """
     data, ckpt = _paths(spark, out, "stream_coupon_alerts", root)
-    events = intake.behaviour(stream_table(spark, root, "app_logs", glob, files_per_batch)).withWatermark(
-        "ingest_ts", lateness
-    )
+    raw = spread_stream(stream_table(spark, root, "app_logs", glob, files_per_batch), "app_logs")
+    events = intake.behaviour(raw).withWatermark("ingest_ts", lateness)
     table = jobs.alert_table(f"{data}/alerts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
