@@ -2,7 +2,8 @@
 
 Each ``sql/<query>.sql`` file states, in DuckDB SQL over views named like the
 raw tables (``app_logs``, ``change_feed``, ``search_requests``, ``provinces``),
-what one query returns with its default parameters. The building blocks they
+what one query returns with its default parameters. Times are returned as UTC
+timestamps without a zone, as Spark returns them with its clock on UTC. The building blocks they
 share (parsed logs, launches, valid orders, the sale table, ...) are the
 common table expressions below; ``reference_sql`` puts them in front of every
 query. DuckDB only evaluates the ones a query uses.
@@ -26,9 +27,15 @@ ORDER_TEXT_FIELDS = [
 ]
 
 COMMON = f"""
+logs_utc AS (
+  SELECT seq, timezone('UTC', ingest_ts) AS ingest_ts, collector, body FROM app_logs
+),
+feed_utc AS (
+  SELECT * REPLACE (timezone('UTC', ingest_ts) AS ingest_ts, timezone('UTC', execute_ts) AS execute_ts) FROM change_feed
+),
 logs_ok AS (
-  SELECT seq, ingest_ts, collector, body, timezone('UTC', ingest_ts) AS t
-  FROM app_logs WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+  SELECT seq, ingest_ts, collector, body, ingest_ts AS t
+  FROM logs_utc WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ),
 launches AS (
   SELECT seq, ingest_ts, t, CAST(t AS DATE) AS log_date, strftime(t, '%H') AS log_hour,
@@ -62,7 +69,7 @@ events AS (
 feed_entries AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY ingest_ts, log_file, log_pos) AS rn
-    FROM change_feed WHERE database = 'shop_db' AND entry_type = 'ROWDATA') WHERE rn = 1
+    FROM feed_utc WHERE database = 'shop_db' AND entry_type = 'ROWDATA') WHERE rn = 1
 ),
 feed_elements AS (
   SELECT entry_id, ingest_ts, table_name, op, generate_subscripts(rows, 1) - 1 AS pos, unnest(rows) AS record

@@ -1 +1 @@
-SELECT seq, ingest_ts, CAST(timezone('UTC', ingest_ts) AS DATE) AS dt, body AS line FROM app_logs
+SELECT seq, ingest_ts, CAST(ingest_ts AS DATE) AS dt, body AS line FROM logs_utc

@@ -12,9 +12,9 @@ TABLES = ["app_logs", "change_feed", "search_requests", "provinces"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per raw table of the folder, clock in UTC."""
+    """A DuckDB connection with one view per raw table of the folder; its clock is deliberately not UTC, so the SQL must not depend on it."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'Asia/Shanghai'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
