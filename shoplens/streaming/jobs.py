@@ -24,6 +24,9 @@ FEED_DEDUP_DELAY = "2 hours"
 ALERT_LATENESS = "10 minutes"
 #: Join state of the sale stream: both sides kept one hour past the watermark.
 JOIN_STATE_DELAY = "1 hour"
+#: Version of the stateful plans. A checkpoint belongs to one version of a query;
+#: bump this when a plan's state changes so default folders start fresh.
+PLAN_VERSION = 2
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> None:
@@ -34,7 +37,7 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> None:
 
 
 def _paths(spark: SparkSession, out: str | None, name: str, root: str) -> tuple[str, str]:
-    base = out or work_dir(spark, f"{name}/{input_tag(root)}")
+    base = out or work_dir(spark, f"{name}/v{PLAN_VERSION}/{input_tag(root)}")
     return f"{base}/data", f"{base}/checkpoints"
 
 
