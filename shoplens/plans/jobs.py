@@ -19,9 +19,13 @@ from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable, overwrite_partitions
 from shoplens.sources.tables import read_table
 
+#: Version of the jobs' output layout and rules; default folders of another version are never mixed in.
+JOB_VERSION = 2
+
+
 def _out(spark: SparkSession, out: str | None, name: str, root: str) -> str:
-    """The job's output folder: ``out``, or a folder for this job and this input under the work folder."""
-    return out or work_dir(spark, f"{name}/{input_tag(root)}")
+    """The job's output folder: ``out``, or a folder for this job, version and input under the work folder."""
+    return out or work_dir(spark, f"{name}/v{JOB_VERSION}/{input_tag(root)}")
 
 
 def daily_active_devices_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
