@@ -17,6 +17,7 @@ def epoch_ms(ts: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp (the session clock is UTC)."""
     return F.to_date(ts)
 
 
@@ -36,6 +37,7 @@ def parse_day(text: Column) -> Column:
 
 
 def as_date(day: str | dt.date) -> dt.date:
+    """A date given as a ``date`` or as ``yyyy-MM-dd`` text."""
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 

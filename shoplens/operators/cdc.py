@@ -84,6 +84,7 @@ def elements(entries: DataFrame) -> DataFrame:
 
 
 def topic_of(table, op) -> F.Column:
+    """Topic of a (table, operation) pair by ``ROUTES``; null for pairs that are dropped."""
     rule = None
     for t, o, topic in ROUTES:
         cond = (table == F.lit(t)) & (op == F.lit(o))

@@ -37,6 +37,7 @@ def is_launch_type(obj) -> F.Column:
 
 
 def topic_of(obj) -> F.Column:
+    """'start' for a launch (type exactly 'startup'), 'event' for everything else."""
     return F.when(is_launch_type(obj), F.lit(START)).otherwise(F.lit(EVENT))
 
 

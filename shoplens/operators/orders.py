@@ -135,6 +135,7 @@ def rejects(feed: DataFrame) -> DataFrame:
 
 
 def amount_on(valid_orders: DataFrame, day: dt.date) -> DataFrame:
+    """One row: the day, its exact order amount as a double (0.0 when none) and its order count."""
     return valid_orders.filter(F.col("create_date") == F.lit(day)).agg(
         F.lit(day).alias("create_date"),
         money_sum(F.col("total_amount")).alias("order_amount"),
@@ -143,6 +144,7 @@ def amount_on(valid_orders: DataFrame, day: dt.date) -> DataFrame:
 
 
 def amount_all_time(valid_orders: DataFrame) -> DataFrame:
+    """One row: order amount and count over all days, with the first and last creation day."""
     return valid_orders.agg(
         money_sum(F.col("total_amount")).alias("order_amount"),
         F.count(F.lit(1)).alias("orders"),
@@ -152,6 +154,7 @@ def amount_all_time(valid_orders: DataFrame) -> DataFrame:
 
 
 def amount_hourly(valid_orders: DataFrame, day: dt.date) -> DataFrame:
+    """Order amount and count per creation hour of the day; hours without orders left out."""
     return (
         valid_orders.filter(F.col("create_date") == F.lit(day))
         .groupBy("create_hour")

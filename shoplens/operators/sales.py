@@ -54,6 +54,7 @@ def lines(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
 
 
 def within_bound(line_ts, order_ts) -> F.Column:
+    """The line arrived at most ``JOIN_BOUND_SECONDS`` before or after its order, bounds included."""
     bound = F.expr(f"INTERVAL {JOIN_BOUND_SECONDS} SECONDS")
     return (line_ts >= order_ts - bound) & (line_ts <= order_ts + bound)
 

@@ -43,36 +43,43 @@ def first_launch_per_device(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """Distinct devices launching on the day (0 when none)."""
     day = as_date(day)
     return activity.dau_total(_launches(spark, root, day), day)
 
 
 def dau_hourly(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """Devices per hour of their first launch on the day; empty hours left out."""
     day = as_date(day)
     return activity.hourly_first_launches(_launches(spark, root, day), day)
 
 
 def dau_hourly_filled(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """Devices per hour of their first launch on the day, all 24 hours, empty ones 0."""
     day = as_date(day)
     by_hour = activity.hourly_first_launches(_launches(spark, root, day), day).withColumnRenamed("log_hour", "hour")
     return activity.fill_hours(spark, by_hour, ["dau"]).withColumnRenamed("hour", "log_hour")
 
 
 def dau_vs_yesterday(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """24 hours: devices first launching in each hour of the day and of the day before."""
     day = as_date(day)
     return activity.hourly_vs_day_before(_launches(spark, root, day - dt.timedelta(days=1), 2), day)
 
 
 def cumulative_dau(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """24 hours: devices first seen at or before each hour, for the day and the day before."""
     day = as_date(day)
     return activity.hourly_vs_day_before(_launches(spark, root, day - dt.timedelta(days=1), 2), day, cumulative=True)
 
 
 def new_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: devices launching for the first time ever, and all active devices."""
     return activity.new_devices(_launches(spark, root))
 
 
 def daily_new_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: accounts launching for the first time ever, and all launching accounts."""
     return activity.new_accounts(_launches(spark, root))
 
 
@@ -91,26 +98,32 @@ def seq_midpoint(spark: SparkSession, root: str) -> int:
 
 
 def dau_batch_counts(spark: SparkSession, root: str, width: int = defaults.BATCH_WIDTH) -> DataFrame:
+    """Per launch batch of ``width`` seq units: launches, launches of unseen keys, new keys."""
     return activity.batch_counts(_launches(spark, root), width)
 
 
 def daily_launches(spark: SparkSession, root: str) -> DataFrame:
+    """Launch rows per day over a gap-free calendar, with the change on the day before."""
     return activity.daily_launches(_launches(spark, root))
 
 
 def hourly_active_devices(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """24 hours: distinct active devices per hour of the day and the day before, with the change."""
     day = as_date(day)
     return activity.hourly_active(_activity(spark, root, day - dt.timedelta(days=1), 2), day)
 
 
 def activity_tiles_change(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """The four activity tiles of the day and the day before, with their change."""
     day = as_date(day)
     return activity.activity_tiles(_launches(spark, root), _activity(spark, root, day - dt.timedelta(days=1), 2), day)
 
 
 def dau_approx_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily active devices for every day (exact below 1,000)."""
     return activity.approx_distinct(_launches(spark, root), ["log_date"], "mid", "dau_approx")
 
 
 def hourly_active_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active devices per day and hour (exact below 1,000)."""
     return activity.approx_distinct(_activity(spark, root), ["log_date", "log_hour"], "mid", "devices_approx")

@@ -18,18 +18,22 @@ def cdc_routing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_row_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct row-data entries of the shop database with their number of changed rows."""
     return cdc.row_filter(_feed(spark, root))
 
 
 def cdc_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per parsed after-image of a shop row change: position, row id, column count."""
     return cdc.flatten(_feed(spark, root))
 
 
 def cdc_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """After-images of shop row changes that are not one JSON object."""
     return cdc.rejects(_feed(spark, root))
 
 
 def cdc_duplicate_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Entries delivered more than once, and whether the copies are identical."""
     return cdc.duplicate_entries(_feed(spark, root))
 
 

@@ -43,6 +43,7 @@ def sale_detail_left(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_interval_join(spark: SparkSession, root: str) -> DataFrame:
+    """Lines matched to their order arriving at most one hour apart, with the gap."""
     feed = _feed(spark, root)
     matched = sales.interval_join(sales.lines(feed), orders.valid(feed))
     return matched.select(
@@ -55,17 +56,20 @@ def order_line_interval_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Every order id as matched, order-only or line-only, with no time bound."""
     feed = _feed(spark, root)
     lines = sales.lines(feed).filter(F.col("order_id").isNotNull())
     return sales.reconcile(orders.decoded(feed), lines)
 
 
 def unmatched_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that never join their order, and why."""
     feed = _feed(spark, root)
     return sales.unmatched(sales.lines(feed), orders.valid(feed))
 
 
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders for which no line ever arrives."""
     feed = _feed(spark, root)
     line_orders = sales.line_images(feed).filter(F.col("order_id").isNotNull()).select(F.col("order_id").alias("id"))
     return orders.valid(feed).join(line_orders, "id", "left_anti").select("id", "create_date", "total_amount")

@@ -67,6 +67,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a raw table in a folder: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
