@@ -1,11 +1,11 @@
-"""Reference SQL of the queries, for checking them against an independent engine.
+"""Expected-result SQL of the queries, for checking them against an independent engine.
 
 Each ``sql/<query>.sql`` file states, in DuckDB SQL over views named like the
 raw tables (``app_logs``, ``change_feed``, ``search_requests``, ``provinces``),
 what one query returns with its default parameters. Times are returned as UTC
 timestamps without a zone, as Spark returns them with its clock on UTC. The building blocks they
 share (parsed logs, launches, valid orders, the sale table, ...) are the
-common table expressions below; ``reference_sql`` puts them in front of every
+common table expressions below; ``expected_sql`` puts them in front of every
 query. DuckDB only evaluates the ones a query uses.
 """
 
@@ -145,7 +145,7 @@ sale_tokens AS (
 )"""
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, one entry per ``sql/<name>.sql`` file, shared blocks in front."""
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
