@@ -80,10 +80,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     A table stored as a few large row groups arrives in fewer splits than the
     session has cores, and every parse of a JSON body would then run in one
-    task. Such a read is hash-partitioned on the table's key into the shuffle
-    partition count (for the change feed that is also the partitioning its
-    deduplication needs, so that shuffle is not repeated). A table that already
-    arrives in enough splits, as any large table does, is read as it is.
+    task. Such a read is hash-partitioned on the table's key (for the change
+    feed that is also the partitioning its deduplication needs); with no fixed
+    partition count, AQE sizes the partitions. A table that already arrives in
+    enough splits, as any large table does, is read as it is.
     """
     ensure_utc(spark)
     return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)), name)
@@ -95,7 +95,7 @@ def spread(df: DataFrame, name: str) -> DataFrame:
     key = SPREAD_KEYS.get(name)
     cores = spark.sparkContext.defaultParallelism
     if key is not None and cores > 1 and df.rdd.getNumPartitions() < cores:
-        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+        return df.repartition(key)
     return df
 
 
@@ -124,7 +124,7 @@ def spread_stream(df: DataFrame, name: str) -> DataFrame:
     that many tasks. Streams whose per-row work is heavy spread their raw rows
     first; the shuffle moves the narrow raw rows once per micro-batch.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), SPREAD_KEYS[name])
+    return df.repartition(SPREAD_KEYS[name])
 
 
 def read_landing(spark: SparkSession, folder: str, name: str, glob: str | None = None) -> DataFrame:
