@@ -33,6 +33,8 @@ CHUNK = 1 << 19
 REMEMBERED = 1 << 19
 #: Slices longer than this are merged anew each time.
 LONGEST_REMEMBERED = 64
+#: Rows returned to Spark at once.
+ROWS = 512
 
 # Character classes. A white-space character is SPACE if it is ' ' before something visible, LONE if
 # it is another one there, and BLANK if more white space or the end follows. An apostrophe that may
@@ -169,7 +171,7 @@ class Codec:
         for a, b in itertools.pairwise(split):
             pieces = [joined[i:j] for i, j in itertools.pairwise(cuts[a : b + 1])]
             ids = np.frombuffer(b"".join(map(self._ids, pieces)), np.uint32)
-            yield ids, np.concatenate([[0], np.cumsum(self._lengths[ids])])
+            yield ids, np.concatenate([[0], np.cumsum(self._lengths[ids])]).astype(np.int32)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> bytes:
         """The bytes of tokens whose offsets are known; any run of tokens can be decoded with its run of offsets."""
@@ -195,12 +197,14 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     path = _path(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = zip(*_codec(path).encode(t.as_py() for t in batch.column(1))) if len(batch) else ((), ())
-            columns = [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([o[:-1] for o in offsets], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "offsets"])
-
-    return texts(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>, offsets array<bigint>")
+        for whole in batches:
+            for start in range(0, len(whole), ROWS):
+                batch = whole.slice(start, ROWS)
+                ids, offsets = zip(*_codec(path).encode(t.as_py() for t in batch.column(1)))
+                lists = (pa.array(values, pa.list_(pa.int32())) for values in (ids, [o[:-1] for o in offsets]))
+                yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["doc_id", "ids", "offsets"])
+
+    return texts(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>, offsets array<int>")
 
 
 def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
