@@ -109,7 +109,7 @@ def _batch(columns: list[np.ndarray], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of one partition. What is settled here goes to any place; else ``place`` is the gram, and a shared gram leaves a signal."""
+    """Runs of one partition. What is settled here goes to a place of its document; else ``place`` is the gram, and a shared gram leaves a signal."""
     parts = []
     for data, docs, offsets, ends in _pieces(batches):
         begins = np.concatenate([[0], ends[:-1]])
@@ -125,7 +125,8 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place, digest, doc, start, windows = (c[order] for c in (place, digest, doc, start, windows))
     signal = _groups(place) & (state == SHARED)
     yield from _batch([place[signal], digest[signal], doc[signal], start[signal], windows[signal], np.full(signal.sum(), SIGNAL)], _FOUND)
-    yield from _batch([np.where(state == UNIQUE, place, digest ^ start), digest, doc, start, windows, state], _FOUND)
+    settled = state != UNIQUE
+    yield from _batch([np.where(settled, doc, place), np.where(settled, 0, digest), doc, start, windows, state], _FOUND)
 
 
 def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +143,8 @@ def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _batch([*(c[at][keep] for c in (place, digest, doc, start, windows)), now[keep]], _FOUND)
 
 
-_SPANS = pa.schema([("place", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("known", pa.bool_())])
-SPANS = "place bigint, doc bigint, start int, stop int, known boolean"
+_SPANS = pa.schema([("place", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("known", pa.bool_())])
+SPANS = "place bigint, doc bigint, start int, windows int, known boolean"
 
 
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +163,11 @@ def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     order = np.lexsort((at, doc, place))
     known = np.empty(len(order), bool)
     known[order] = ~_groups(place[order])
-    yield from _batch([place[~known], doc[~known], at[~known], at[~known] + LENGTH, np.zeros((~known).sum())], _SPANS)
+    yield from _batch([place[~known], doc[~known], at[~known], np.ones((~known).sum()), np.zeros((~known).sum())], _SPANS)
     doc, at = doc[known], at[known]
     begins = _groups(doc, at - np.arange(len(at)))
     ends = np.append(begins[1:], True)[: len(at)]
-    yield from _batch([place[known][begins], doc[begins], at[begins], at[ends] + LENGTH, np.ones(begins.sum())], _SPANS)
+    yield from _batch([doc[begins], doc[begins], at[begins], at[ends] - at[begins] + 1, np.ones(begins.sum())], _SPANS)
 
 
 def _join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,11 +175,11 @@ def _join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     rows = [[np.asarray(c) if c.type != pa.bool_() else c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches]
     if not rows:
         return
-    place, doc, start, stop, known = (np.concatenate(c) for c in zip(*rows))
+    place, doc, start, windows, known = (np.concatenate(c) for c in zip(*rows))
     order = np.lexsort((start, doc, place, known))
-    place, doc, start, stop, known = (c[order] for c in (place, doc, start, stop, known))
+    place, doc, start, windows, known = (c[order] for c in (place, doc, start, windows, known))
     repeat = known | ~_groups(place, known)
-    yield from _batch([c[repeat] for c in (place, doc, start, stop, known)], _SPANS)
+    yield from _batch([c[repeat] for c in (place, doc, start, windows, known)], _SPANS)
 
 
 def cut(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -208,8 +209,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Both joins hash the texts by id, so Spark shuffles them once and uses that twice.
     beside = rows.join(shared, rows["doc_id"] == shared["doc"], "left").select("doc_id", "text", "runs")
     windows = beside.mapInArrow(_find_windows, SPANS).repartition("place").mapInArrow(_join_windows, SPANS)
-    whole = found.filter(F.col("state") == REPEAT).select("doc", "start", (F.col("start") + F.col("windows") + (LENGTH - 1)).alias("stop"))
-    spans = whole.union(windows.select("doc", "start", "stop")).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    repeats = found.filter(F.col("state") == REPEAT).select("doc", "start", "windows").union(windows.select("doc", "start", "windows"))
+    spans = repeats.withColumn("stop", F.col("start") + F.col("windows") + (LENGTH - 1)).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return rows.join(spans, rows["doc_id"] == spans["doc"], "left").select("doc_id", "text", "spans")
 
 

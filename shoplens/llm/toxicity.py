@@ -9,8 +9,9 @@ to a group mention can count for more than the sum of both.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import FMClassifier
+from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from shoplens.llm.common import fold, keep_rows, read, store, texts
 STEM = 4
 #: Hashed features; twice as many halve the collisions.
 FEATURES = 1 << 15
+#: Terms used, those with the strongest chi-squared relation to the labels.
+CHOSEN = 256
 #: The model is fitted on at most this many labelled rows, the first in hash order.
 MAX_TRAINING_ROWS = 20_000
 #: Texts scoring at least this are toxic.
@@ -35,7 +38,7 @@ def term_vectors(docs: DataFrame) -> DataFrame:
     return hashing.transform(texts(docs).select("doc_id", stems.alias("stems"))).select("doc_id", "features")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FMClassificationModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
     """Fit the machine on ``labels`` (``doc_id``, ``label`` 0 or 1; rows with a null are left out).
 
     At most ``max_rows`` labels are used, so they can be broadcast to the one
@@ -47,13 +50,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     picked = docs.join(F.broadcast(sample), docs["doc_id"] == sample["label_id"]).select("doc_id", "text", "label")
     vectors = term_vectors(picked).join(F.broadcast(sample), F.col("doc_id") == F.col("label_id"))
     rows = store(vectors.select("features", "label"), "toxicity-training").coalesce(6)
+    choice = UnivariateFeatureSelector(selectionMode="numTopFeatures", outputCol="chosen")
+    choice.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHOSEN)
     machine = FMClassifier(
-        factorSize=4, stepSize=0.05, maxIter=150, regParam=1e-4, initStd=0.01, solver="adamW", seed=7
+        featuresCol="chosen", factorSize=4, stepSize=0.1, maxIter=60, regParam=1e-2, initStd=0.01, solver="adamW", seed=7
     )
-    return machine.fit(rows)
+    return Pipeline(stages=[choice, machine]).fit(rows)
 
 
-def score(model: FMClassificationModel, docs: DataFrame) -> DataFrame:
+def score(model: PipelineModel, docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row, empty texts included."""
     scored = model.transform(term_vectors(docs))
     return scored.select("doc_id", vector_to_array("probability")[1].alias("score"))

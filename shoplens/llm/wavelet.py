@@ -141,9 +141,6 @@ class Encoder:
     #: A space that is followed by more white space or ends the text.
     _other_space = re.compile(r" (?:\s|$)")
     _word = re.compile(r" (?=\S)")
-    #: Lines of a word and the marks at their ends; between these, tokens never join.
-    _lines = re.compile(r"\S+(?:\n\S+)*")
-    _marks = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
@@ -151,23 +148,6 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.bits = (self._tokenizer.get_vocab_size() - 1).bit_length()
         self._known: dict[str, bytes] = {}  # ids of words with a space before them
-        self._parts: dict[str, bytes] = {}  # ids of the parts of words
-
-    def _split(self, word: str) -> list[str]:
-        """Parts of a word (after its space) that can be encoded alone: lines, line ends, and marks after a letter or digit."""
-        if not self._lines.fullmatch(word):
-            return [" " + word]
-        parts = []
-        for line in (" " + word).split("\n"):
-            stem = line.rstrip(self._marks)
-            parts += ["\n", stem, line[len(stem) :]] if stem[-1:].isalnum() else ["\n", line]
-        return parts[1:]
-
-    def _learn(self, words: list[str]) -> None:
-        split = [self._split(word) for word in words]
-        new = list(set().union(*split).difference(self._parts))
-        self._parts.update(zip(new, self._run(new)))
-        self._known.update(zip(words, (b"".join(map(self._parts.__getitem__, parts)) for parts in split)))
 
     def _run(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -181,14 +161,12 @@ class Encoder:
         if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()
             new = list(set().union(*split))
-        if len(self._parts) > REMEMBERED:
-            self._parts.clear()
-        self._learn(new)
+        self._known.update(zip(new, self._run([" " + word for word in new])))
         for head, words in zip(heads, split):
             yield np.frombuffer(head + b"".join(map(self._known.__getitem__, words)), np.uint32)
-        for known in (self._known, self._parts):
-            for long in [word for word in new if len(word) > LONGEST_REMEMBERED]:
-                known.pop(long, None)
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self._known[word]
 
 
 @lru_cache(1)
