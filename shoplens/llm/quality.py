@@ -95,7 +95,8 @@ def fit(described: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_RO
     """Fit on the ``described`` rows (``doc_id, x``) that ``labels`` (``doc_id, label`` 0 or 1) names.
 
     At most ``max_rows`` labels are used and nulls are left out, so the sample
-    can be broadcast and its parts, a fixed number, add up on the driver.
+    can be broadcast and its parts, a fixed number, add up on the driver. Without
+    any labels, every text scores 1.
     """
     known = labels.select(F.col("doc_id").alias("label_id"), F.col("label").cast("double").alias("label"))
     sample = known.dropna().orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows)
@@ -104,7 +105,9 @@ def fit(described: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_RO
     at = [F.col("x")[i] for i in range(STATISTICS)]
     moments = rows.agg(*(F.avg(x) for x in at), *(F.stddev_pop(x) for x in at)).first()
     if moments[0] is None:
-        raise ValueError("no labelled rows to fit on")
+        model = QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS))
+        model.levels = np.ones(2)
+        return model
     model = QualityModel(np.array(moments[:STATISTICS]), np.array(moments[STATISTICS:]))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,7 +79,7 @@ def close_pairs(marks: DataFrame, distance: int = DISTANCE) -> DataFrame:
     probes = filed.select(F.col("fingerprint").alias("a"), "half", F.col("key").alias("own"), F.explode(_flips(F.col("key"))).alias("key"))
     found = probes.join(filed.withColumnRenamed("fingerprint", "b"), ["half", "key"])
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return found.filter(((F.col("own") != F.col("key")) | (F.col("a") < F.col("b"))) & close).select("a", "b").distinct()
+    return found.filter(((F.col("own") != F.col("key")) | (F.col("a") < F.col("b"))) & close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:

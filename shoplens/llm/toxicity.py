@@ -38,18 +38,22 @@ def term_vectors(docs: DataFrame) -> DataFrame:
     return hashing.transform(texts(docs).select("doc_id", stems.alias("stems"))).select("doc_id", "features")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel | float:
     """Fit the machine on ``labels`` (``doc_id``, ``label`` 0 or 1; rows with a null are left out).
 
     At most ``max_rows`` labels are used, so they can be broadcast to the one
     scan that picks their texts, and training takes the same effort at any
-    corpus size.
+    corpus size. Where the labels are all equal or there are none, the result is
+    the score that every text gets: that label, or 0.
     """
     known = labels.select(F.col("doc_id").alias("label_id"), F.col("label").cast("double").alias("label"))
     sample = known.dropna().orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows)
     picked = docs.join(F.broadcast(sample), docs["doc_id"] == sample["label_id"]).select("doc_id", "text", "label")
     vectors = term_vectors(picked).join(F.broadcast(sample), F.col("doc_id") == F.col("label_id"))
     rows = store(vectors.select("features", "label"), "toxicity-training").coalesce(6)
+    kinds = [row.label for row in rows.select("label").distinct().limit(2).collect()]
+    if len(kinds) < 2:
+        return kinds[0] if kinds else 0.0
     choice = UnivariateFeatureSelector(selectionMode="numTopFeatures", outputCol="chosen")
     choice.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHOSEN)
     machine = FMClassifier(
@@ -58,8 +62,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     return Pipeline(stages=[choice, machine]).fit(rows)
 
 
-def score(model: PipelineModel, docs: DataFrame) -> DataFrame:
+def score(model: PipelineModel | float, docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row, empty texts included."""
+    if isinstance(model, float):
+        return docs.select("doc_id", F.lit(model).alias("score"))
     scored = model.transform(term_vectors(docs))
     return scored.select("doc_id", vector_to_array("probability")[1].alias("score"))
 
