@@ -17,16 +17,11 @@ from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable
 from shoplens.sources.tables import read_landing, spread, spread_stream, stream_table
 
-#: How late a change entry may arrive and still be deduplicated in state; copies
-#: later than this are still harmless because every sink is keyed.
-FEED_DEDUP_DELAY = "2 hours"
 #: Allowed lateness of behaviour events for the alert windows.
 ALERT_LATENESS = "10 minutes"
-#: Join state of the sale stream: both sides kept one hour past the watermark.
-JOIN_STATE_DELAY = "1 hour"
 #: Version of the stateful plans. A checkpoint belongs to one version of a query;
 #: bump this when a plan's state changes so default folders start fresh.
-PLAN_VERSION = 2
+PLAN_VERSION = 3
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> None:
@@ -85,19 +80,19 @@ def stream_daily_active_devices(
     return spark.read.parquet(data).select("log_date", "mid", "seq", "ts")
 
 
-def _feed_stream(spark, root, glob, files_per_batch) -> DataFrame:
-    return stream_table(spark, root, "change_feed", glob, files_per_batch).withWatermark("ingest_ts", FEED_DEDUP_DELAY)
-
-
 def stream_cdc_routing(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
-    """Route change entries as they arrive; copies are dropped in state and collapse in the keyed sink."""
+    """Route change entries as they arrive, however late; copies collapse in the keyed sink, the earliest arrival winning."""
     data, ckpt = _paths(spark, out, "stream_cdc_routing", root)
-    routed = cdc.route(_feed_stream(spark, root, glob, files_per_batch))
-    table = KeyedTable(f"{data}/routed", ["entry_id", "pos"], ["ingest_ts"], ["topic"])
-    _run(routed.writeStream.foreachBatch(lambda df, bid: table.write_batch(df, bid)), f"{ckpt}/routing", trigger)
+    table = KeyedTable(f"{data}/routed", ["entry_id", "pos"], ["arrival_rank"], ["topic"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(cdc.route(batch).withColumn("arrival_rank", -F.unix_micros("ingest_ts")), batch_id)
+
+    feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
+    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/routing", trigger)
     return table.latest(spark).select("entry_id", "pos", "topic", "ingest_ts", "record")
 
 
@@ -105,9 +100,8 @@ def stream_order_facts(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
-    """Upsert order facts by id per micro-batch; bad orders go to a rejects folder."""
+    """Upsert order facts by id per micro-batch, late entries included; bad orders go to a rejects folder."""
     data, ckpt = _paths(spark, out, "stream_order_facts", root)
-    feed = _feed_stream(spark, root, glob, files_per_batch)
     table = jobs.order_table(f"{data}/orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -116,8 +110,8 @@ def stream_order_facts(
         orders.rejects(batch).write.mode("overwrite").parquet(f"{data}/rejects/batch_id={batch_id}")
         batch.unpersist()
 
-    kept = cdc.entries_once(cdc.of_table(feed, "order_info", ["INSERT"]), list(feed.columns))
-    _run(kept.writeStream.foreachBatch(write), f"{ckpt}/orders", trigger)
+    feed = cdc.of_table(stream_table(spark, root, "change_feed", glob, files_per_batch), "order_info", ["INSERT"])
+    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/orders", trigger)
     cols = ["id", "user_id", "order_status", "total_amount", "create_time", "create_date", "create_hour", "consignee_tel"]
     return table.latest(spark).select(*cols)
 
@@ -129,8 +123,9 @@ def stream_user_dimension(
     """Upsert user versions by id per micro-batch; the largest change-log position wins whatever the arrival order."""
     data, ckpt = _paths(spark, out, "stream_user_dimension", root)
     table = jobs.user_table(f"{data}/users")
-    versions = users.versions(_feed_stream(spark, root, glob, files_per_batch))
-    _run(versions.writeStream.foreachBatch(lambda df, bid: table.write_batch(df, bid)), f"{ckpt}/users", trigger)
+    feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
+    write = lambda batch, batch_id: table.write_batch(users.versions(batch), batch_id)
+    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/users", trigger)
     return table.latest(spark).select(*users.USER_COLUMNS)
 
 
@@ -138,32 +133,44 @@ def stream_sale_detail(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
-    """Sale-detail rows from a stream-stream join of orders and lines with one hour of state on both sides.
-
-    The user dimension is its own stream into a keyed table of versions. Each
-    sale micro-batch re-reads that table and takes, per buyer, the latest
-    version that had arrived by the sale's time, so a sale never carries a
-    user version from its future; sales whose buyer has not arrived yet are
-    left out, as a live run must.
+    """Sale-detail rows from orders and lines that arrived within an hour of each other, whichever batch brought them.
+
+    Each micro-batch stores its orders and lines, then joins the stored rows of
+    every order it touched, those of its buyers included, so an entry that the
+    feed delivers late still meets its other half. The user dimension is its own stream into a keyed table of
+    versions; a sale takes the buyer's latest version that had arrived by the
+    sale's time, and sales whose buyer has not arrived yet are left out, as a
+    live run must.
     """
     data, ckpt = _paths(spark, out, "stream_sale_detail", root)
     stream_user_dimension(spark, root, f"{data}/user_dimension", glob, files_per_batch, trigger)
     user_versions = jobs.user_table(f"{data}/user_dimension/data/users")
-    feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
-    order_side = orders.valid_stream(feed.withWatermark("ingest_ts", JOIN_STATE_DELAY))
-    line_side = sales.line_versions(feed.withWatermark("ingest_ts", JOIN_STATE_DELAY)).filter(
-        F.col("order_price").isNotNull()
-    )
-    matched = sales.interval_join(line_side, order_side)
+    # Of copies of one entry, the earliest arrival counts.
+    newest = ["entry_id", "pos", "arrival_rank"]
+    arrival_rank = -F.unix_micros("ingest_ts")
+    order_rows = KeyedTable(f"{data}/orders", ["id"], newest)
+    line_rows = KeyedTable(f"{data}/lines", ["id"], newest)
     table = jobs.sale_table(f"{data}/sales")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        new_orders = orders.valid(batch)
+        new_lines = sales.line_versions(batch).filter(F.col("order_price").isNotNull())
+        order_rows.write_batch(new_orders.withColumn("arrival_rank", arrival_rank), batch_id)
+        line_rows.write_batch(new_lines.withColumn("arrival_rank", arrival_rank), batch_id)
+        stored_orders = order_rows.latest(spark)
+        buyers = users.versions(batch).select(F.col("id").alias("user_id")).distinct()
+        of_buyers = stored_orders.join(buyers, "user_id", "left_semi")
+        touched = of_buyers.select("id").union(new_orders.select("id")).union(new_lines.select("order_id")).distinct().toDF("order_id")
+        stored_lines = line_rows.latest(spark).join(touched, "order_id", "left_semi")
+        matched = sales.interval_join(stored_lines, stored_orders)
         known = user_versions.versions(spark)
-        if known is None:
-            return
-        table.write_batch(sales.wide_as_of(batch, known).select(*sales.SALE_COLUMNS, "sale_ts"), batch_id)
+        if known is not None:
+            table.write_batch(sales.wide_as_of(matched, known).select(*sales.SALE_COLUMNS, "sale_ts"), batch_id)
+        batch.unpersist()
 
-    _run(matched.writeStream.foreachBatch(write), f"{ckpt}/sales", trigger)
+    feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
+    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/sales", trigger)
     cols = ["order_detail_id", "order_id", "user_id", "user_gender", "user_age", "user_level", "sku_price", "sku_name", "dt"]
     latest = table.latest(spark)
     if latest is None:

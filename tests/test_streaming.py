@@ -1,5 +1,7 @@
 """Streaming jobs over a landing folder fed file by file, stopped and restarted, against the batch jobs."""
 
+from pathlib import Path
+import pyarrow.parquet as pq
 import datetime as dt
 import os
 import shutil
@@ -127,3 +129,25 @@ def test_alert_stream_agrees_where_no_event_is_late(spark, data_dir, scratch, la
     for alert_id in set(got) | set(want):
         if not touched(alert_id):
             assert got.get(alert_id) == want.get(alert_id), alert_id
+
+
+def test_change_feed_streams_lose_no_late_entry(spark, data_dir, scratch):
+    """The feed is cut in file order, so its late entries and copies arrive batches later; each stream restarts midway."""
+    root = str(data_dir / "odd")
+    table = pq.read_table(f"{root}/change_feed.parquet")
+    folder = Path(scratch) / "landing"
+    folder.mkdir()
+    size = -(-table.num_rows // 4)
+    names = ["stream_cdc_routing", "stream_user_dimension", "stream_order_facts", "stream_sale_detail"]
+    for part in range(4):
+        path = folder / f"part-{part}.parquet"
+        pq.write_table(table.slice(part * size, size), path)
+        os.utime(path, (5_000_000 + part, 5_000_000 + part))
+        if part % 2:
+            got = {n: getattr(streaming, n)(spark, str(folder), f"{scratch}/{n}", glob="*.parquet", files_per_batch=1) for n in names}
+    assert _rows(got["stream_cdc_routing"]) == _rows(jobs.cdc_routing_job(spark, root, f"{scratch}/batch-r"))
+    assert _rows(got["stream_user_dimension"]) == _rows(feed.users_latest(spark, root).drop("versions"))
+    facts = got["stream_order_facts"]
+    assert _rows(facts) == _rows(jobs.order_facts_job(spark, root, f"{scratch}/batch-o").select(*facts.columns))
+    must = sale_plans.sale_rows(spark, root).filter(F.col("user_first_seen") <= F.col("sale_ts"))
+    assert {r.order_detail_id for r in must.collect()} <= {r.order_detail_id for r in got["stream_sale_detail"].collect()}
