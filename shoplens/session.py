@@ -53,13 +53,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for job outputs and stream checkpoints under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when the session names none, as in local tests, a fresh
-    temporary folder is made and registered as the checkpoint folder.
+    folder). Only when a local session names none, as in tests, a fresh
+    temporary folder is made and registered as the checkpoint folder; on a
+    cluster, where each machine would see its own, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shoplens-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
