@@ -2,7 +2,9 @@
 
 A text becomes the set of its word stems (lower-cased words cut to their first
 letters, so inflected and compounded insults share a term), hashed into a fixed
-number of features. The factorization machine learns a weight per term and a
+number of features. A stem that several different words share also counts as a
+term of its own for the second, third and fourth word: one such word may be
+harmless where several are not. The factorization machine learns a weight per term and a
 short vector per term whose dot products weigh pairs of terms: an insult next
 to a group mention can count for more than the sum of both.
 """
@@ -20,10 +22,12 @@ from shoplens.llm.common import fold, keep_rows, read, store, texts
 
 #: Letters kept of each word.
 STEM = 4
+#: A stem has a term for each of its first so many different words in a text.
+LEVELS = 4
 #: Hashed features; twice as many halve the collisions.
 FEATURES = 1 << 15
 #: Terms used, those with the strongest chi-squared relation to the labels.
-CHOSEN = 256
+CHOSEN = 512
 #: The model is fitted on at most this many labelled rows, the first in hash order.
 MAX_TRAINING_ROWS = 20_000
 #: Texts scoring at least this are toxic.
@@ -31,11 +35,19 @@ THRESHOLD = 0.7
 
 
 def term_vectors(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features``: which hashed stems the whole text holds (none for an empty text)."""
-    words = F.split(F.lower("text"), r"[^\p{L}]+")
-    stems = F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, STEM)))
-    hashing = HashingTF(inputCol="stems", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(texts(docs).select("doc_id", stems.alias("stems"))).select("doc_id", "features")
+    """``doc_id`` and ``features``: which hashed stems the whole text holds, and in how many words (none for an empty text)."""
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    stems = texts(docs).select("doc_id", F.sort_array(F.transform(words, lambda w: F.substring(w, 1, STEM))).alias("stems"))
+
+    def level(stem: Column, at: Column) -> Column:
+        term = stem
+        for before in range(1, LEVELS):
+            same = (at >= before) & (F.get("stems", at - before) == stem)
+            term = F.when(same, F.concat(stem, F.lit(f" {before + 1}"))).otherwise(term)
+        return term
+
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(stems.select("doc_id", F.transform("stems", level).alias("terms"))).select("doc_id", "features")
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel | float:
@@ -57,7 +69,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     choice = UnivariateFeatureSelector(selectionMode="numTopFeatures", outputCol="chosen")
     choice.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHOSEN)
     machine = FMClassifier(
-        featuresCol="chosen", factorSize=4, stepSize=0.1, maxIter=60, regParam=1e-2, initStd=0.01, solver="adamW", seed=7
+        featuresCol="chosen", factorSize=4, stepSize=0.1, maxIter=100, regParam=1e-3, initStd=0.01, solver="adamW", seed=7
     )
     return Pipeline(stages=[choice, machine]).fit(rows)
 
