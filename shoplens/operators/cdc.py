@@ -83,6 +83,12 @@ def elements(entries: DataFrame) -> DataFrame:
     return with_object(entries.select(*others, F.posexplode("rows").alias("pos", "record")), "record")
 
 
+def broken_records(feed: DataFrame, table: str, ops: list[str]) -> DataFrame:
+    """After-images of one table that are not one JSON object: ``entry_id, pos, record``."""
+    rows = elements(table_entries(feed, table, ops)).filter(F.col("obj").isNull())
+    return rows.select("entry_id", F.col("pos").cast("int").alias("pos"), "record")
+
+
 def topic_of(table, op) -> F.Column:
     """Topic of a (table, operation) pair by ``ROUTES``; null for pairs that are dropped."""
     rule = None

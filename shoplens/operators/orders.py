@@ -134,6 +134,12 @@ def rejects(feed: DataFrame) -> DataFrame:
     return rows.filter(F.col("bad_id") | F.col("bad_amount") | F.col("bad_time"))
 
 
+def all_rejects(feed: DataFrame) -> DataFrame:
+    """``rejects`` and the inserted order images that are not one JSON object, which ``bad_json`` tells apart."""
+    broken = cdc.broken_records(feed, "order_info", ["INSERT"]).withColumn("bad_json", F.lit(True))
+    return rejects(feed).withColumn("bad_json", F.lit(False)).unionByName(broken, allowMissingColumns=True)
+
+
 def amount_on(valid_orders: DataFrame, day: dt.date) -> DataFrame:
     """One row: the day, its exact order amount as a double (0.0 when none) and its order count."""
     return valid_orders.filter(F.col("create_date") == F.lit(day)).agg(

@@ -48,6 +48,13 @@ def line_versions(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame
     return line_images(feed, shared).filter(F.col("id").isNotNull())
 
 
+def line_rejects(feed: DataFrame) -> DataFrame:
+    """Inserted order-line images that are not one JSON object or lack an id or a readable price."""
+    bad = line_images(feed).filter(F.col("id").isNull() | F.col("order_price").isNull())
+    broken = cdc.broken_records(feed, "order_detail", ["INSERT"])
+    return bad.select("entry_id", "pos", "id", "record").unionByName(broken, allowMissingColumns=True)
+
+
 def lines(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """One row per line id, the latest image winning."""
     return latest_by_id(line_versions(feed, shared))

@@ -20,7 +20,7 @@ from shoplens.sources.sinks import KeyedTable, overwrite_partitions
 from shoplens.sources.tables import read_table
 
 #: Version of the jobs' output layout and rules; default folders of another version are never mixed in.
-JOB_VERSION = 2
+JOB_VERSION = 3
 
 
 def _out(spark: SparkSession, out: str | None, name: str, root: str) -> str:
@@ -89,10 +89,11 @@ def order_facts_job(spark: SparkSession, root: str, out: str | None = None) -> D
     path = _out(spark, out, "order_facts", root)
     feed = read_table(spark, root, "change_feed")
     table = order_table(f"{path}/orders")
-    table.write_batch(orders.facts(orders.valid(feed), with_position=True))
+    facts = orders.facts(orders.valid(feed), with_position=True)
+    table.write_batch(facts)
     table.compact(spark)
-    orders.rejects(feed).write.mode("overwrite").parquet(f"{path}/rejects")
-    return table.latest(spark).select(*orders.ORDER_FIELDS, "create_date", "create_hour")
+    orders.all_rejects(feed).write.mode("overwrite").parquet(f"{path}/rejects")
+    return table.latest(spark, facts).select(*orders.ORDER_FIELDS, "create_date", "create_hour")
 
 
 def user_table(path: str) -> KeyedTable:
@@ -110,24 +111,24 @@ def user_dimension_job(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def sale_table(path: str) -> KeyedTable:
-    """Sale rows keyed by line id, the later arrival winning, partitioned by sale day."""
-    return KeyedTable(path, ["order_detail_id"], ["sale_ts"], ["dt"])
+    """Sale rows keyed by line id, partitioned by sale day; the later arrival wins, then the later ``run``."""
+    return KeyedTable(path, ["order_detail_id"], ["sale_ts", "run"], ["dt"])
 
 
 def sale_detail_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the sale-detail wide table and upsert it by line id into day partitions.
 
-    Lines whose price cannot be read go to a rejects folder instead of the table.
+    Lines that cannot be read go to a rejects folder instead of the table.
     """
     path = _out(spark, out, "sale_detail", root)
     feed = read_table(spark, root, "change_feed")
-    rows = sale_rows_of(feed).select(*sales.SALE_COLUMNS, "sale_ts")
     table = sale_table(f"{path}/sales")
-    table.write_batch(rows)
+    run = table.next_batch_id(spark)
+    rows = sale_rows_of(feed).select(*sales.SALE_COLUMNS, "sale_ts", F.lit(run).alias("run"))
+    table.write_batch(rows, run)
     table.compact(spark)
-    bad_lines = sales.line_versions(feed).filter(F.col("order_price").isNull())
-    bad_lines.select("entry_id", "pos", "id", "record").write.mode("overwrite").parquet(f"{path}/rejects")
-    return table.latest(spark).select(*sales.SALE_COLUMNS)
+    sales.line_rejects(feed).write.mode("overwrite").parquet(f"{path}/rejects")
+    return table.latest(spark, rows).select(*sales.SALE_COLUMNS)
 
 
 def alert_table(path: str) -> KeyedTable:
@@ -136,11 +137,20 @@ def alert_table(path: str) -> KeyedTable:
 
 
 def coupon_alerts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Compute coupon-abuse alerts from the behaviour events and upsert them by alert id."""
+    """Compute coupon-abuse alerts from the behaviour events and upsert them by alert id.
+
+    Stored alerts from the time that the logs span are replaced, so one that a
+    late click disproves is withdrawn; older and newer ones stay.
+    """
     path = _out(spark, out, "coupon_alerts", root)
     table = alert_table(f"{path}/alerts")
-    table.write_batch(alerts.alerts(intake.behaviour(read_table(spark, root, "app_logs"))))
-    table.compact(spark)
+    logs = read_table(spark, root, "app_logs")
+    found = alerts.alerts(intake.behaviour(logs))
+    span = logs.agg(F.min(F.unix_millis("ingest_ts")).alias("first"), F.max(F.unix_millis("ingest_ts")).alias("last")).first()
+    stored = table.latest(spark, found)
+    if span["first"] is not None:
+        stored = stored.filter(~F.col("ts").between(span["first"], span["last"] + alerts.WINDOW_MS))
+    table.replace(found.unionByName(stored))
     return table.latest(spark).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
 
 
@@ -172,6 +182,8 @@ def keyed_upsert_job(spark: SparkSession, root: str, out: str | None = None) ->
     first_day = keyed.agg(F.min("day_no")).first()[0]
     if first_day is not None:
         table.write_batch(keyed.filter(F.col("day_no") == first_day).drop("day_no"), first_day)
+    else:
+        return keyed.select("topic", "id", "entry_id", "pos", "record", F.lit(0).cast("bigint").alias("versions"))
     stored = table.versions(spark)
     counts = stored.groupBy("topic", "id").agg(F.count_distinct("entry_id", "pos").alias("versions"))
     return table.latest(spark).join(counts, ["topic", "id"]).select("topic", "id", "entry_id", "pos", "record", "versions")

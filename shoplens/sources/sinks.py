@@ -126,16 +126,23 @@ class KeyedTable:
             return base
         return base.unionByName(batches.filter(F.col("batch_id") > upto).drop("batch_id"))
 
-    def latest(self, spark: SparkSession) -> DataFrame | None:
-        """One row per key: the version with the largest order columns. Exact copies collapse to one."""
+    def latest(self, spark: SparkSession, like: DataFrame | None = None) -> DataFrame | None:
+        """One row per key: the version with the largest order columns. Exact copies collapse to one.
+
+        A table without rows gives no rows with the columns of ``like``, or None without it.
+        """
         rows = self.versions(spark)
         if rows is None:
-            return None
+            return None if like is None else spark.createDataFrame([], like.schema)
         others = [c for c in rows.columns if c not in self.keys]
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), F.struct(*self.order)).alias("r")).select(
             *self.keys, "r.*"
         )
 
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df``, one row per key, the whole table: a new snapshot hides every row stored before."""
+        df.write.mode("overwrite").parquet(f"{self.snapshots}/upto={self.next_batch_id(df.sparkSession)}")
+
     def compact(self, spark: SparkSession) -> None:
         """Fold the table into a new snapshot holding one row per key; older folders stay readable."""
         ids = self.batch_ids(spark)

@@ -71,32 +71,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-#: Column each raw table is spread on when it arrives in too few splits.
+#: Column each raw table is spread on when a session asks for it.
 SPREAD_KEYS = {"app_logs": "seq", "change_feed": "entry_id", "search_requests": "request_id"}
+#: Session setting: "true" spreads every batch read over the cluster before its rows are parsed.
+SPREAD = "shoplens.read.spread"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one raw table with its declared schema.
 
-    A table stored as a few large row groups arrives in fewer splits than the
-    session has cores, and every parse of a JSON body would then run in one
-    task. Such a read is hash-partitioned on the table's key (for the change
-    feed that is also the partitioning its deduplication needs); with no fixed
-    partition count, AQE sizes the partitions. A table that already arrives in
-    enough splits, as any large table does, is read as it is.
+    Tables stored as a few very large row groups are parsed by as few tasks.
+    Set ``shoplens.read.spread`` to ``true`` for those: their raw rows are then
+    hash-partitioned on the table's key first. By default nothing is shuffled.
     """
     ensure_utc(spark)
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)), name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    wanted = name in SPREAD_KEYS and spark.conf.get(SPREAD, "false") == "true"
+    return table.repartition(SPREAD_KEYS[name]) if wanted else table
 
 
-def spread(df: DataFrame, name: str) -> DataFrame:
-    """Hash-partition a batch of raw rows on the table's key when it has fewer partitions than cores."""
-    spark = df.sparkSession
-    key = SPREAD_KEYS.get(name)
-    cores = spark.sparkContext.defaultParallelism
-    if key is not None and cores > 1 and df.rdd.getNumPartitions() < cores:
-        return df.repartition(key)
-    return df
+def no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """A raw table without rows, from which operators derive the columns of their results."""
+    return spark.createDataFrame([], SCHEMAS[name])
 
 
 def stream_table(

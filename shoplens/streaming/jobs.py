@@ -8,27 +8,37 @@ per key by a position from the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import alerts, cdc, intake, orders, sales, users
 from shoplens.plans import jobs
 from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable
-from shoplens.sources.tables import read_landing, spread, spread_stream, stream_table
+from shoplens.sources.tables import no_rows, read_landing, spread_stream, stream_table
 
 #: Allowed lateness of behaviour events for the alert windows.
 ALERT_LATENESS = "10 minutes"
 #: Version of the stateful plans. A checkpoint belongs to one version of a query;
 #: bump this when a plan's state changes so default folders start fresh.
-PLAN_VERSION = 3
+PLAN_VERSION = 4
+
 
+def _run(writer, checkpoint: str, trigger: dict | None, result: Callable[[], DataFrame]) -> DataFrame | StreamingQuery:
+    """Start the query with its checkpoint.
 
-def _run(writer, checkpoint: str, trigger: dict | None) -> None:
-    """Start the query with its checkpoint and wait until the available input is processed."""
+    By default the input at hand is processed and ``result()`` returned. With a
+    repeating trigger, such as ``{"processingTime": "1 minute"}``, the running
+    query is returned at once.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
-    if trigger is None or trigger.get("availableNow"):
-        query.awaitTermination()
+    if trigger and not trigger.get("availableNow"):
+        return query
+    query.awaitTermination()
+    return result()
 
 
 def _paths(spark: SparkSession, out: str | None, name: str, root: str) -> tuple[str, str]:
@@ -39,28 +49,29 @@ def _paths(spark: SparkSession, out: str | None, name: str, root: str) -> tuple[
 def stream_log_intake(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Stamp, route, quarantine and archive logs as they arrive; return the routed records."""
     data, ckpt = _paths(spark, out, "stream_log_intake", root)
     logs = stream_table(spark, root, "app_logs", glob, files_per_batch)
     routed_table = KeyedTable(f"{data}/routed", ["seq"], ["seq"], ["topic"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = spread(batch, "app_logs").persist()
+        rows = batch.persist()
         routed_table.write_batch(intake.route(rows), batch_id)
         intake.rejects(rows).write.mode("overwrite").parquet(f"{data}/rejects/batch_id={batch_id}")
         archive = rows.select("seq", "ingest_ts", F.to_date("ingest_ts").alias("dt"), F.col("body").alias("line"))
         archive.write.mode("overwrite").partitionBy("dt").parquet(f"{data}/archive/batch_id={batch_id}")
         rows.unpersist()
 
-    _run(logs.writeStream.foreachBatch(write), f"{ckpt}/intake", trigger)
-    return routed_table.latest(spark).select("seq", "ingest_ts", "dt", "topic", "record")
+    like = intake.route(no_rows(spark, "app_logs"))
+    result = lambda: routed_table.latest(spark, like).select("seq", "ingest_ts", "dt", "topic", "record")
+    return _run(logs.writeStream.foreachBatch(write), f"{ckpt}/intake", trigger, result)
 
 
 def stream_daily_active_devices(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep the first-seen launch of each device and day; state for a day is dropped 25 hours after it starts.
 
     The watermark sits on the day itself (a column of the deduplication key), so
@@ -76,63 +87,69 @@ def stream_daily_active_devices(
         .dropDuplicates(["day", "mid"])
         .select("log_date", "mid", "seq", F.unix_millis("ingest_ts").alias("ts"))
     )
-    _run(firsts.writeStream.format("parquet").outputMode("append").partitionBy("log_date").option("path", data), f"{ckpt}/dau", trigger)
-    return spark.read.parquet(data).select("log_date", "mid", "seq", "ts")
+    writer = firsts.writeStream.format("parquet").outputMode("append").partitionBy("log_date").option("path", data)
+    result = lambda: spark.read.schema(firsts.schema).parquet(data).select("log_date", "mid", "seq", "ts")
+    return _run(writer, f"{ckpt}/dau", trigger, result)
 
 
 def stream_cdc_routing(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Route change entries as they arrive, however late; copies collapse in the keyed sink, the earliest arrival winning."""
     data, ckpt = _paths(spark, out, "stream_cdc_routing", root)
     table = KeyedTable(f"{data}/routed", ["entry_id", "pos"], ["arrival_rank"], ["topic"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(cdc.route(batch).withColumn("arrival_rank", -F.unix_micros("ingest_ts")), batch_id)
+    routed = lambda rows: cdc.route(rows).withColumn("arrival_rank", -F.unix_micros("ingest_ts"))
+    write = lambda batch, batch_id: table.write_batch(routed(batch), batch_id)
 
     feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
-    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/routing", trigger)
-    return table.latest(spark).select("entry_id", "pos", "topic", "ingest_ts", "record")
+    like = routed(no_rows(spark, "change_feed"))
+    result = lambda: table.latest(spark, like).select("entry_id", "pos", "topic", "ingest_ts", "record")
+    return _run(feed.writeStream.foreachBatch(write), f"{ckpt}/routing", trigger, result)
 
 
 def stream_order_facts(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Upsert order facts by id per micro-batch, late entries included; bad orders go to a rejects folder."""
     data, ckpt = _paths(spark, out, "stream_order_facts", root)
     table = jobs.order_table(f"{data}/orders")
 
+    facts = lambda rows: orders.facts(orders.valid(rows), with_position=True)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        table.write_batch(orders.facts(orders.valid(batch), with_position=True), batch_id)
-        orders.rejects(batch).write.mode("overwrite").parquet(f"{data}/rejects/batch_id={batch_id}")
+        table.write_batch(facts(batch), batch_id)
+        orders.all_rejects(batch).write.mode("overwrite").parquet(f"{data}/rejects/batch_id={batch_id}")
         batch.unpersist()
 
     feed = cdc.of_table(stream_table(spark, root, "change_feed", glob, files_per_batch), "order_info", ["INSERT"])
-    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/orders", trigger)
     cols = ["id", "user_id", "order_status", "total_amount", "create_time", "create_date", "create_hour", "consignee_tel"]
-    return table.latest(spark).select(*cols)
+    like = facts(no_rows(spark, "change_feed"))
+    result = lambda: table.latest(spark, like).select(*cols)
+    return _run(feed.writeStream.foreachBatch(write), f"{ckpt}/orders", trigger, result)
 
 
 def stream_user_dimension(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Upsert user versions by id per micro-batch; the largest change-log position wins whatever the arrival order."""
     data, ckpt = _paths(spark, out, "stream_user_dimension", root)
     table = jobs.user_table(f"{data}/users")
     feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
     write = lambda batch, batch_id: table.write_batch(users.versions(batch), batch_id)
-    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/users", trigger)
-    return table.latest(spark).select(*users.USER_COLUMNS)
+    like = users.versions(no_rows(spark, "change_feed"))
+    result = lambda: table.latest(spark, like).select(*users.USER_COLUMNS)
+    return _run(feed.writeStream.foreachBatch(write), f"{ckpt}/users", trigger, result)
 
 
 def stream_sale_detail(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Sale-detail rows from orders and lines that arrived within an hour of each other, whichever batch brought them.
 
     Each micro-batch stores its orders and lines, then joins the stored rows of
@@ -140,7 +157,8 @@ def stream_sale_detail(
     feed delivers late still meets its other half. The user dimension is its own stream into a keyed table of
     versions; a sale takes the buyer's latest version that had arrived by the
     sale's time, and sales whose buyer has not arrived yet are left out, as a
-    live run must.
+    live run must. With a repeating trigger the user stream keeps running beside
+    the returned query, as one of ``spark.streams.active``.
     """
     data, ckpt = _paths(spark, out, "stream_sale_detail", root)
     stream_user_dimension(spark, root, f"{data}/user_dimension", glob, files_per_batch, trigger)
@@ -151,6 +169,7 @@ def stream_sale_detail(
     order_rows = KeyedTable(f"{data}/orders", ["id"], newest)
     line_rows = KeyedTable(f"{data}/lines", ["id"], newest)
     table = jobs.sale_table(f"{data}/sales")
+    sale_rows = lambda matched, known: sales.wide_as_of(matched, known).select(*sales.SALE_COLUMNS, "sale_ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -166,22 +185,21 @@ def stream_sale_detail(
         matched = sales.interval_join(stored_lines, stored_orders)
         known = user_versions.versions(spark)
         if known is not None:
-            table.write_batch(sales.wide_as_of(matched, known).select(*sales.SALE_COLUMNS, "sale_ts"), batch_id)
+            table.write_batch(sale_rows(matched, known).withColumn("run", F.lit(batch_id)), batch_id)
         batch.unpersist()
 
     feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
-    _run(feed.writeStream.foreachBatch(write), f"{ckpt}/sales", trigger)
     cols = ["order_detail_id", "order_id", "user_id", "user_gender", "user_age", "user_level", "sku_price", "sku_name", "dt"]
-    latest = table.latest(spark)
-    if latest is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in cols)).select(*cols)
-    return latest.select(*cols)
+    none = no_rows(spark, "change_feed")
+    like = sale_rows(sales.interval_join(sales.line_versions(none), orders.valid(none)), users.versions(none))
+    result = lambda: table.latest(spark, like).select(*cols)
+    return _run(feed.writeStream.foreachBatch(write), f"{ckpt}/sales", trigger, result)
 
 
 def stream_coupon_alerts(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None, lateness: str = ALERT_LATENESS,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Coupon-abuse alerts from sliding event-time windows, final once the watermark passes a window.
 
     Windows are aggregated in append mode, so each is emitted once, after no
@@ -209,9 +227,7 @@ def stream_coupon_alerts(
         table.write_batch(alerts.alerts_with_actions(last, intake.behaviour(received)), batch_id)
         last.unpersist()
 
-    _run(alerts.stream_windows(events).writeStream.outputMode("append").foreachBatch(write), f"{ckpt}/alerts", trigger)
-    latest = table.latest(spark)
-    if latest is None:
-        schema = "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint"
-        return spark.createDataFrame([], schema)
-    return latest.select("alert_id", "mid", "uids", "item_ids", "events", "ts")
+    writer = alerts.stream_windows(events).writeStream.outputMode("append").foreachBatch(write)
+    like = alerts.alerts(intake.behaviour(no_rows(spark, "app_logs")))
+    result = lambda: table.latest(spark, like).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
+    return _run(writer, f"{ckpt}/alerts", trigger, result)

@@ -151,3 +151,29 @@ def test_change_feed_streams_lose_no_late_entry(spark, data_dir, scratch):
     assert _rows(facts) == _rows(jobs.order_facts_job(spark, root, f"{scratch}/batch-o").select(*facts.columns))
     must = sale_plans.sale_rows(spark, root).filter(F.col("user_first_seen") <= F.col("sale_ts"))
     assert {r.order_detail_id for r in must.collect()} <= {r.order_detail_id for r in got["stream_sale_detail"].collect()}
+
+
+def test_live_streams_run_until_stopped(spark, data_dir, scratch):
+    """Each stream starts on an empty folder, takes two files that land one after the other, and stops."""
+    names = ["stream_log_intake", "stream_order_facts", "stream_user_dimension", "stream_cdc_routing"]
+    for name in names:
+        table = "app_logs" if name == "stream_log_intake" else "change_feed"
+        rows = pq.read_table(f"{data_dir}/odd/{table}.parquet").slice(0, 600)
+        folder = Path(scratch) / f"landing-{name}"
+        folder.mkdir()
+        run = lambda **how: getattr(streaming, name)(spark, str(folder), f"{scratch}/{name}", glob="*.parquet", **how)
+        assert run().count() == 0
+        query = run(trigger={"processingTime": "0 seconds"})
+        for part in range(2):
+            staged = Path(scratch) / f"{name}-{part}"
+            pq.write_table(rows.slice(part * 300, 300), staged)
+            staged.rename(folder / f"{part}.parquet")
+            query.processAllAvailable()
+        query.stop()
+        assert query.exception() is None
+        got = run()
+        once = Path(scratch) / f"once-{name}"
+        once.mkdir()
+        pq.write_table(rows, once / "all.parquet")
+        want = getattr(streaming, name)(spark, str(once), f"{scratch}/once-out-{name}", glob="*.parquet")
+        assert got.count() > 0 and _rows(got) == _rows(want)
