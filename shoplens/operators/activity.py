@@ -248,3 +248,25 @@ def approx_distinct(rows: DataFrame, keys: list[str], value: str, alias: str, ex
     return approx.join(exact, keys, "left").select(
         *keys, F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias(alias)
     )
+
+
+def retention(launch_rows: DataFrame) -> DataFrame:
+    """Per day of first launch and number of days since: how many of that day's new devices launch then.
+
+    Every day up to the last active one has a row, 0 when nobody came back.
+    """
+    days = launch_rows.select("mid", "log_date").distinct()
+    since = days.withColumn("cohort_date", F.min("log_date").over(Window.partitionBy("mid")))
+    seen = since.groupBy("cohort_date", F.datediff("log_date", "cohort_date").alias("day_number")).agg(F.count(F.lit(1)).alias("returned"))
+    # From here on there is one row per pair of days, whatever the number of devices.
+    by_cohort = seen.groupBy("cohort_date").agg(
+        F.max_by("returned", -F.col("day_number")).alias("new_devices"), F.max(F.date_add("cohort_date", F.col("day_number"))).alias("last")
+    )
+    last_day = F.max("last").over(Window.partitionBy(F.lit(0)))
+    grid = by_cohort.select("cohort_date", "new_devices", F.datediff(last_day, "cohort_date").alias("n")).select(
+        "cohort_date", F.explode(F.sequence(F.lit(0), "n")).alias("day_number"), "new_devices"
+    )
+    returned = F.coalesce(F.col("returned"), F.lit(0)).alias("returned")
+    return grid.join(seen, ["cohort_date", "day_number"], "left").select(
+        "cohort_date", "day_number", "new_devices", returned, (returned / F.col("new_devices")).alias("share")
+    )

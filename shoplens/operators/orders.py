@@ -39,6 +39,8 @@ ORDER_FIELDS = [
     "out_trade_no",
     "trade_body",
 ]
+#: Values of ``order_status``.
+PAID, SHIPPED = "1002", "1004"
 TEXT_FIELDS = [f for f in ORDER_FIELDS if f not in ("total_amount", "create_time")]
 
 
@@ -264,3 +266,21 @@ def resolve_roots(order_rows: DataFrame) -> DataFrame:
         "id", F.col("id").alias("root_id"), F.lit(0).alias("depth"), F.col("parent").isNotNull().alias("dangling")
     )
     return resolved.unionByName(alone)
+
+
+def status_timeline(feed: DataFrame) -> DataFrame:
+    """When each order was first set to paid and to shipped, and the seconds between.
+
+    Taking the earliest time makes copies of an entry harmless, so the feed is not deduplicated.
+    """
+    images = cdc.elements(cdc.of_table(feed, "order_info", ["INSERT", "UPDATE"]).select("execute_ts", "op", "rows"))
+    records = images.select(
+        blank_to_null(field_text(F.col("obj"), "id")).alias("order_id"),
+        F.when(F.col("op") == "UPDATE", field_text(F.col("obj"), "order_status")).alias("status"),
+        "execute_ts",
+    )
+    first = lambda status: F.min(F.when(F.col("status") == status, F.col("execute_ts")))
+    times = records.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        first(PAID).alias("paid_at"), first(SHIPPED).alias("shipped_at")
+    )
+    return times.withColumn("delay_s", (F.unix_micros("shipped_at") - F.unix_micros("paid_at")) / 1_000_000)

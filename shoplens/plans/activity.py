@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import as_date, within_days
-from shoplens.operators import activity, intake
+from shoplens.operators import activity, intake, visits
 from shoplens.plans import defaults
 from shoplens.sources.tables import read_table
 
@@ -127,3 +127,13 @@ def dau_approx_daily(spark: SparkSession, root: str) -> DataFrame:
 def hourly_active_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active devices per day and hour (exact below 1,000)."""
     return activity.approx_distinct(_activity(spark, root), ["log_date", "log_hour"], "mid", "devices_approx")
+
+
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each day's new devices come back on every later day."""
+    return activity.retention(_launches(spark, root))
+
+
+def device_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every device's launches and actions split into visits by pauses of over half an hour."""
+    return visits.visits(read_table(spark, root, "app_logs"))
