@@ -137,12 +137,16 @@ def new_devices_on(launch_rows: DataFrame, day: dt.date) -> DataFrame:
 def incremental(launch_rows: DataFrame, split_seq) -> DataFrame:
     """Launches of a new batch (``seq >= split_seq``) for keys not seen among earlier launches.
 
-    The earlier keys form the 'seen' state; the anti join drops new launches
-    of seen ``(log_date, mid)`` keys before the first-launch aggregation.
+    A ``(log_date, mid)`` key is unseen when its smallest ``seq`` lies in the new
+    batch, so one aggregation that combines map-side answers it and a device
+    with very many launches is never joined to itself.
     """
-    seen = launch_rows.filter(F.col("seq") < split_seq).select("log_date", "mid")
-    fresh = launch_rows.filter(F.col("seq") >= split_seq).join(seen, ["log_date", "mid"], "left_anti")
-    return first_launches(fresh).select("log_date", "mid", "seq", epoch_ms(F.col("ingest_ts")).alias("ts"))
+    keys = launch_rows.groupBy("log_date", "mid").agg(
+        F.min("seq").alias("oldest"), F.min(F.struct("ingest_ts", "seq")).alias("first")
+    )
+    return keys.filter(F.col("oldest") >= split_seq).select(
+        "log_date", "mid", "first.seq", epoch_ms(F.col("first.ingest_ts")).alias("ts")
+    )
 
 
 def batch_counts(launch_rows: DataFrame, width: int) -> DataFrame:

@@ -215,57 +215,47 @@ def resolve_roots(order_rows: DataFrame) -> DataFrame:
     followed only while the parent is a known order. Each round replaces every
     unfinished pointer by its target's pointer, doubling the distance covered,
     so a chain of length L finishes in about log2(L) rounds. Only orders on a
-    chain (with a known parent, or the known parent of another order) take part;
-    every other order is its own root. Pointers that never reach an end after
-    enough rounds lie on or lead into a cycle: their root and depth are null.
+    chain (with a known parent, or the known parent of another order) take part,
+    and only unfinished ones are joined again; every other order is its own root.
+    Pointers that never reach an end after enough rounds lie on or lead into a
+    cycle: their root and depth are null.
     Each round's state is checkpointed to cut the lineage.
     """
     from shoplens.session import ensure_checkpoint_dir
 
     spark = order_rows.sparkSession
     ensure_checkpoint_dir(spark)
-    known = order_rows.select(F.col("id").alias("parent"), F.lit(True).alias("parent_known"))
-    nodes = order_rows.select("id", "parent").join(known, "parent", "left").select(
-        "id", "parent", F.coalesce("parent_known", F.lit(False)).alias("linked")
+    known = order_rows.select(F.col("id").alias("parent"))
+    linked = order_rows.filter(F.col("parent").isNotNull()).select("id", "parent").join(known, "parent", "left_semi")
+    roots = order_rows.join(linked.select("id"), "id", "left_anti").select("id", F.col("parent").isNotNull().alias("dangling"))
+    ends = roots.join(linked.select(F.col("parent").alias("id")), "id", "left_semi")
+    state = (
+        linked.select("id", F.col("parent").alias("jump"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done"), F.lit(False).alias("dangling"))
+        .unionByName(ends.select("id", F.col("id").alias("jump"), F.lit(0).cast("bigint").alias("depth"), F.lit(True).alias("done"), "dangling"))
+        .checkpoint()
     )
-    parents = nodes.filter("linked").select(F.col("parent").alias("id")).distinct()
-    on_chain = nodes.filter("linked").select("id").unionByName(parents).distinct()
-    chain = nodes.join(on_chain, "id", "left_semi")
-    state = chain.select(
-        "id",
-        F.when(F.col("linked"), F.col("parent")).otherwise(F.col("id")).alias("jump"),
-        F.when(F.col("linked"), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
-        (~F.col("linked")).alias("done"),
-    ).checkpoint()
     open_links = state.filter(~F.col("done")).count()
     max_rounds = open_links.bit_length() + 1
     rounds = 0
     while open_links > 0 and rounds < max_rounds:
-        target = state.select(
-            F.col("id").alias("t_id"), F.col("jump").alias("t_jump"), F.col("depth").alias("t_depth"), F.col("done").alias("t_done")
-        )
-        step = state.join(target, F.col("jump") == F.col("t_id"), "left")
-        state = step.select(
+        target = state.select(*[F.col(c).alias(f"t_{c}") for c in state.columns])
+        step = state.filter(~F.col("done")).join(target, F.col("jump") == F.col("t_id")).select(
             "id",
-            F.when(F.col("done"), F.col("jump")).otherwise(F.col("t_jump")).alias("jump"),
-            F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("t_depth")).alias("depth"),
-            (F.col("done") | F.col("t_done")).alias("done"),
-        ).checkpoint()
+            F.col("t_jump").alias("jump"),
+            (F.col("depth") + F.col("t_depth")).alias("depth"),
+            F.col("t_done").alias("done"),
+            F.col("t_dangling").alias("dangling"),
+        )
+        state = state.filter("done").unionByName(step).checkpoint()
         rounds += 1
         open_links = state.filter(~F.col("done")).count()
-    ends = nodes.select(
-        F.col("id").alias("e_id"), (F.col("parent").isNotNull() & ~F.col("linked")).alias("e_dangling")
-    )
-    resolved = state.join(ends, F.col("jump") == F.col("e_id"), "left").select(
+    resolved = state.filter(F.col("depth") > 0).select(
         "id",
         F.when(F.col("done"), F.col("jump")).alias("root_id"),
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
-        F.when(F.col("done"), F.col("e_dangling")).otherwise(F.lit(False)).alias("dangling"),
-    )
-    alone = nodes.join(on_chain, "id", "left_anti").select(
-        "id", F.col("id").alias("root_id"), F.lit(0).alias("depth"), F.col("parent").isNotNull().alias("dangling")
+        "dangling",
     )
-    return resolved.unionByName(alone)
+    return resolved.unionByName(roots.select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth"), "dangling"))
 
 
 def status_timeline(feed: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ from shoplens.sources.sinks import KeyedTable, overwrite_partitions
 from shoplens.sources.tables import read_table
 
 #: Version of the jobs' output layout and rules; default folders of another version are never mixed in.
-JOB_VERSION = 3
+JOB_VERSION = 4
+#: A keyed table is compacted once this many batches have gathered; each batch holds changed rows only.
+COMPACT_AFTER = 8
 
 
 def _out(spark: SparkSession, out: str | None, name: str, root: str) -> str:
@@ -90,8 +92,8 @@ def order_facts_job(spark: SparkSession, root: str, out: str | None = None) -> D
     feed = read_table(spark, root, "change_feed")
     table = order_table(f"{path}/orders")
     facts = orders.facts(orders.valid(feed), with_position=True)
-    table.write_batch(facts)
-    table.compact(spark)
+    table.upsert(facts)
+    table.compact(spark, COMPACT_AFTER)
     orders.all_rejects(feed).write.mode("overwrite").parquet(f"{path}/rejects")
     return table.latest(spark, facts).select(*orders.ORDER_FIELDS, "create_date", "create_hour")
 
@@ -102,12 +104,13 @@ def user_table(path: str) -> KeyedTable:
 
 
 def user_dimension_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Keep the type-1 user table: upsert every user version by id, compact, return one row per id."""
+    """Keep the type-1 user table: upsert the latest user versions by id, return one row per id."""
     path = _out(spark, out, "user_dimension", root)
     table = user_table(f"{path}/users")
-    table.write_batch(users.versions(read_table(spark, root, "change_feed")))
-    table.compact(spark)
-    return table.latest(spark).select(*users.USER_COLUMNS)
+    versions = users.versions(read_table(spark, root, "change_feed"))
+    table.upsert(versions)
+    table.compact(spark, COMPACT_AFTER)
+    return table.latest(spark, versions).select(*users.USER_COLUMNS)
 
 
 def sale_table(path: str) -> KeyedTable:
@@ -125,8 +128,8 @@ def sale_detail_job(spark: SparkSession, root: str, out: str | None = None) -> D
     table = sale_table(f"{path}/sales")
     run = table.next_batch_id(spark)
     rows = sale_rows_of(feed).select(*sales.SALE_COLUMNS, "sale_ts", F.lit(run).alias("run"))
-    table.write_batch(rows, run)
-    table.compact(spark)
+    table.upsert(rows, ignore=["run"])
+    table.compact(spark, COMPACT_AFTER)
     sales.line_rejects(feed).write.mode("overwrite").parquet(f"{path}/rejects")
     return table.latest(spark, rows).select(*sales.SALE_COLUMNS)
 
@@ -164,8 +167,9 @@ def keyed_upsert_job(spark: SparkSession, root: str, out: str | None = None) ->
 
     Each UTC day of arrival is one write batch, so versions of one key land in
     different batches; the first day is then written again, as a retried batch
-    would be. The result is one row per (topic, id) with the number of distinct
-    records seen for it, which neither the split nor the retry changes.
+    would be. Then the table is compacted to the latest row per key. The result
+    is one row per (topic, id) with the number of distinct records seen for it,
+    which neither the split nor the retry changes.
     """
     path = _out(spark, out, "keyed_upsert", root)
     routed = with_object(cdc.route(read_table(spark, root, "change_feed")), "record")
@@ -184,6 +188,6 @@ def keyed_upsert_job(spark: SparkSession, root: str, out: str | None = None) ->
         table.write_batch(keyed.filter(F.col("day_no") == first_day).drop("day_no"), first_day)
     else:
         return keyed.select("topic", "id", "entry_id", "pos", "record", F.lit(0).cast("bigint").alias("versions"))
-    stored = table.versions(spark)
-    counts = stored.groupBy("topic", "id").agg(F.count_distinct("entry_id", "pos").alias("versions"))
+    table.compact_history(spark)
+    counts = table.history(spark).groupBy("topic", "id").agg(F.count_distinct("entry_id", "pos").alias("versions"))
     return table.latest(spark).join(counts, ["topic", "id"]).select("topic", "id", "entry_id", "pos", "record", "versions")

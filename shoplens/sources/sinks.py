@@ -134,25 +134,56 @@ class KeyedTable:
         rows = self.versions(spark)
         if rows is None:
             return None if like is None else spark.createDataFrame([], like.schema)
+        return self._newest(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         others = [c for c in rows.columns if c not in self.keys]
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), F.struct(*self.order)).alias("r")).select(
             *self.keys, "r.*"
         )
 
+    def upsert(self, df: DataFrame, ignore: list[str] | None = None) -> None:
+        """Append the newest row per key of ``df`` where it differs from the stored one.
+
+        Columns in ``ignore``, such as a run number, do not count as a difference.
+        A rerun on unchanged input stores no row again.
+        """
+        fresh, stored = self._newest(df), self.latest(df.sparkSession)
+        if stored is not None:
+            compared = [c for c in fresh.columns if c not in (ignore or [])]
+            held = stored.select(*[F.col(c).alias(f"held_{c}") for c in compared])
+            same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in compared]
+            fresh = fresh.join(held, same, "left_anti")
+        self.write_batch(fresh)
+
     def replace(self, df: DataFrame) -> None:
         """Make ``df``, one row per key, the whole table: a new snapshot hides every row stored before."""
         df.write.mode("overwrite").parquet(f"{self.snapshots}/upto={self.next_batch_id(df.sparkSession)}")
 
-    def compact(self, spark: SparkSession) -> None:
-        """Fold the table into a new snapshot holding one row per key; older folders stay readable."""
-        ids = self.batch_ids(spark)
-        if not ids:
-            return
+    def compact(self, spark: SparkSession, min_batches: int = 1) -> None:
+        """Fold the table into a new snapshot holding one row per key; older folders stay readable.
+
+        Nothing happens while fewer than ``min_batches`` batches were written
+        since the last snapshot, so a job that runs often rewrites the table seldom.
+        """
         upto = self.snapshot_upto(spark)
-        if upto is not None and upto >= ids[-1]:
-            return
-        latest = self.latest(spark)
-        writer = latest.write.mode("overwrite")
+        recent = [i for i in self.batch_ids(spark) if upto is None or i > upto]
+        if recent and len(recent) >= min_batches:
+            self._write_snapshot(self.latest(spark), recent[-1])
+
+    def history(self, spark: SparkSession) -> DataFrame | None:
+        """Every row of every batch, those before the newest snapshot included."""
+        batches = self._read(spark, self.batches)
+        return None if batches is None else batches.drop("batch_id")
+
+    def compact_history(self, spark: SparkSession) -> None:
+        """Write the snapshot of the newest batch anew from all batches, for tables whose old batches are rewritten."""
+        ids = self.batch_ids(spark)
+        if ids:
+            self._write_snapshot(self._newest(self.history(spark)), ids[-1])
+
+    def _write_snapshot(self, rows: DataFrame, upto: int) -> None:
+        writer = rows.write.mode("overwrite")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
-        writer.parquet(f"{self.snapshots}/upto={ids[-1]}")
+        writer.parquet(f"{self.snapshots}/upto={upto}")

@@ -203,6 +203,24 @@ def test_global_rank_equals_a_single_sorted_numbering(spark):
     assert got == want
 
 
+def test_global_rank_numbers_wide_rows_once_over_several_partitions(spark):
+    rows = spark.range(60000).select(
+        F.col("id").cast("string").alias("order_detail_id"), (F.col("id") % 101).cast("double").alias("score"), F.repeat(F.lit("x"), 2000).alias("more")
+    )
+    ranks = search.global_rank(rows, search.rank_order()).agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(ranks) == (60000, 1, 60000)
+
+
+def test_search_response_holds_total_shares_and_page_in_order(spark):
+    answer = search.response(_hits(spark, 12), "widget", 2, 10).first()
+    assert answer.total == 12
+    assert [(s.title, [(o.name, o.value) for o in s.options]) for s in answer.stat] == [
+        ("gender", [("M", 66.6), ("F", 33.3)]),
+        ("age", [("under_20", 16.6), ("20_29", 83.3), ("30_up", 0.0)]),
+    ]
+    assert [d["rank"] for d in answer.detail] == [11, 12]
+
+
 def test_age_bands_and_shares(spark):
     rows = [(a, "M") for a in (19, 20, 29, 30)] + [(None, "F")]
     df = spark.createDataFrame(rows, "user_age int, user_gender string")

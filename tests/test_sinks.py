@@ -34,6 +34,29 @@ def test_compaction_keeps_the_latest_rows_and_later_batches_stay_visible(spark,
     assert {r.id: r.v for r in table.latest(spark).collect()} == {"a": "a3", "b": "b1"}
 
 
+def test_upsert_stores_only_changed_rows_and_compacts_after_several_batches(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", ["id"], ["pos"], ["day"])
+    rows = [("a", 1, None, "d1"), ("b", 1, "b1", "d1")]
+    table.upsert(_rows(spark, [*rows, ("b", 0, "b0", "d1")]))
+    table.upsert(_rows(spark, rows))
+    assert table.versions(spark).count() == 2
+    table.upsert(_rows(spark, [*rows, ("b", 2, "b2", "d1")]))
+    assert table.versions(spark).count() == 3
+    table.compact(spark, min_batches=3)
+    assert table.snapshot_upto(spark) is None
+    table.compact(spark, min_batches=2)
+    assert {r.id: r.v for r in table.versions(spark).collect()} == {"a": None, "b": "b2"}
+
+
+def test_compacting_the_history_takes_in_rewritten_batches(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", ["id"], ["pos"])
+    table.write_batch(_rows(spark, [("a", 1, "a1", "d1")]), 3)
+    table.compact_history(spark)
+    table.write_batch(_rows(spark, [("a", 2, "a2", "d1")]), 3)
+    table.compact_history(spark)
+    assert [r.v for r in table.versions(spark).collect()] == ["a2"]
+
+
 def test_rewriting_a_day_replaces_only_that_day(spark, scratch):
     path = f"{scratch}/days"
     overwrite_partitions(_rows(spark, [("a", 1, "x", "d1"), ("b", 1, "y", "d2")]), path, ["day"])
