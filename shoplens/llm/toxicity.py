@@ -100,5 +100,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the model does not call toxic, with their own columns."""
-    scores = toxicity_scores(docs, labels, fold("doc_id", 3) == 1)
+    # Stored first: a filter on the score would be pushed below the term vectors and split each text once per word.
+    scores = store(toxicity_scores(docs, labels, fold("doc_id", 3) == 1), "toxicity-scores")
     return keep_rows(docs, scores.filter(F.col("predicted") == 0))
