@@ -30,13 +30,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order in which training should read them, sources mixed to their target weights."""
-    return mixing.in_mix_order(docs)
+    """Put the documents in the order in which training should read them, sources mixed to their target weights.
+
+    The column ``mix`` holds each document's place, as the order of rows is lost when several files are read.
+    """
+    return mixing.in_mix_order(docs, keep_mix=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the same order: ``doc_id, ids``."""
-    return bpe.encode(docs).select("doc_id", "ids")
+    """Token ids of every document and its place in the mix: ``doc_id, ids, slot, place`` (order by the last two)."""
+    placed = docs.select("doc_id", "text", "mix.slot", "mix.place")
+    return bpe.encode(placed, keep=("slot", "place")).select("doc_id", "ids", "slot", "place")
 
 
 STAGES = [
@@ -49,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder; training reads the result in order of ``slot, place``."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"pipeline-{name}")

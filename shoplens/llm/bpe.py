@@ -16,7 +16,7 @@ import hashlib
 import itertools
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.common import read, texts
 
@@ -188,13 +189,15 @@ def _path(ranks: str | None) -> str:
     return ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
-def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id, ids, offsets`` of every row: token ids, and the byte at which each token begins.
 
     ``ranks`` is the path of a rank file that every worker can read (default:
     the multilingual one in ``TOKENIZER_DIR``). A null or empty text has no ids.
+    The columns of ``docs`` named in ``keep`` follow unchanged.
     """
     path = _path(ranks)
+    names = ["doc_id", "ids", "offsets", *keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -202,9 +205,11 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
                 batch = whole.slice(start, ROWS)
                 ids, offsets = zip(*_codec(path).encode(t.as_py() for t in batch.column(1)))
                 lists = (pa.array(values, pa.list_(pa.int32())) for values in (ids, [o[:-1] for o in offsets]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["doc_id", "ids", "offsets"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *lists, *batch.columns[2:]], names)
 
-    return texts(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>, offsets array<int>")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *keep)
+    schema = StructType.fromDDL("doc_id bigint, ids array<int>, offsets array<int>")
+    return rows.mapInArrow(run, StructType([*schema, *rows.schema[2:]]))
 
 
 def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:

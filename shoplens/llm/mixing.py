@@ -119,9 +119,15 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix(read(spark, folder, "documents").select("doc_id", "source")).select("doc_id", "source", "mix.*")
 
 
-def in_mix_order(docs: DataFrame) -> DataFrame:
-    """All rows of ``docs``, with their own columns, laid out so that files and the rows in them follow the mix."""
-    mixed = mix(docs.withColumnRenamed("mix", "__mix") if "mix" in docs.columns else docs)
+def in_mix_order(docs: DataFrame, keep_mix: bool = False) -> DataFrame:
+    """All rows of ``docs``, with their own columns, laid out so that files and the rows in them follow the mix.
+
+    Spark may read several files in another order. With ``keep_mix`` the rows
+    also have the column ``mix`` (see ``mix``; it replaces one of ``docs``), by
+    which the order can be restored.
+    """
+    own = "mix" in docs.columns and not keep_mix
+    mixed = mix(docs.withColumnRenamed("mix", "__mix") if own else docs)
     slot, place = F.col("mix.slot"), F.col("mix.place")
-    ordered = mixed.repartitionByRange(slot, place).sortWithinPartitions(slot, place).drop("mix")
-    return ordered.withColumnRenamed("__mix", "mix")
+    ordered = mixed.repartitionByRange(slot, place).sortWithinPartitions(slot, place)
+    return ordered if keep_mix else ordered.drop("mix").withColumnRenamed("__mix", "mix")
