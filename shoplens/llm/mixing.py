@@ -6,66 +6,121 @@ placed before slot ``ceil((i + 1) / w)``. Slots are filled one by one with the
 released block whose deadline comes first. At every point of the mix each
 source is then less than one block away from its target share.
 
-The weights are rounded to whole blocks per cycle, so the schedule repeats and
-only one cycle of it is worked out; every row finds its slot by arithmetic.
+Weights are whole numbers of parts, so slots are exact at any length. How many
+blocks of each source stand before a slot follows from the slots shortly before
+it, so stretches of the schedule are worked out independently of each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import lcm
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import read
+from shoplens.llm.common import read, store
 
 #: Rows in a block.
 BLOCK = 8
-#: Blocks per cycle that the weights are rounded to; a source has at least one.
-CYCLE = 1000
+#: Slots worked out at once, at least.
+STRETCH = 1 << 14
+#: Given weights are exact fractions if they need no more parts than this, else rounded to so many.
+PARTS = 1 << 31
 #: Without given weights, a source's weight is its row count to this power: below 1, small sources come up more often than their size says.
 TEMPERATURE = 0.7
 
-_SCHEDULE = """
-transform(array(aggregate(shares, 0L, (total, s) -> total + s.blocks)), cycle ->
-  aggregate(
-    sequence(0L, cycle - 1),
-    named_struct(
-      'placed', transform(shares, s -> 0L),
-      'slots', cast(array() as array<struct<deadline: bigint, nth: int, turn: bigint, release: bigint, slot: bigint, cycle: bigint>>)),
-    (state, slot) -> transform(
-      array(array_min(transform(shares, (s, i) ->
-        if(state.placed[i] < s.blocks and floor(state.placed[i] * cycle / s.blocks) <= slot,
-           named_struct('deadline', ceil((state.placed[i] + 1) * cycle / s.blocks), 'nth', i, 'turn', state.placed[i],
-                        'release', floor(state.placed[i] * cycle / s.blocks), 'slot', slot, 'cycle', cycle),
-           null)))),
-      next -> named_struct(
-        'placed', transform(state.placed, (n, i) -> n + if(i = next.nth, 1L, 0L)),
-        'slots', concat(state.slots, array(next))))[0]
-  ).slots)[0]
-"""
 
+def whole_parts(weights: dict[str, float]) -> dict[str, int]:
+    """The weights as whole numbers in the same proportions."""
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    if min(exact.values()) <= 0:
+        raise ValueError("weights must be above 0")
+    common = lcm(*(weight.denominator for weight in exact.values()))
+    total = sum(exact.values()) * common
+    scale = common if total <= PARTS else common * PARTS / total
+    return {source: max(1, round(weight * scale)) for source, weight in exact.items()}
 
-def cycle_slots(shares: DataFrame) -> DataFrame:
-    """One cycle of the schedule for ``shares`` (``source, blocks``): ``source, blocks, turn, release, deadline, slot, cycle``.
 
-    ``turn`` counts a source's blocks within the cycle. The table has one row
-    per slot, whatever the size of the corpus.
+def placed_before(parts: list[int], slot: int) -> list[int]:
+    """How many blocks of each source the schedule places before ``slot``.
+
+    Blocks due by then are placed. Of the others, one per source at most has
+    been released. Blocks that come before a given one in order of deadline are
+    served like a queue: those placed are the least, over all earlier slots, of
+    the blocks released before that slot and the slots since. Further back than
+    the longest window that is never less than one block for every slot.
     """
-    listed = shares.agg(F.sort_array(F.collect_list(F.struct("source", F.col("blocks").cast("bigint").alias("blocks")))).alias("shares"))
-    slots = listed.select("shares", F.explode(F.expr(_SCHEDULE)).alias("s"))
-    return slots.select(F.expr("shares[s.nth].source").alias("source"), F.expr("shares[s.nth].blocks").alias("blocks"), "s.*").drop("nth")
+    total, share = sum(parts), np.array(parts, np.int64)
+    placed = slot * share // total
+    open_blocks = sorted((-(-(int(placed[s]) + 1) * total // parts[s]), s) for s in np.flatnonzero(slot * share % total).tolist())
+    due = [share * (deadline - (np.arange(len(parts)) > s)) // total for deadline, s in open_blocks]
+    served = np.full(len(due), slot)
+    for first in range(max(0, slot - total // min(parts) - 1), slot + 1, STRETCH):
+        since = np.arange(first, min(first + STRETCH, slot + 1))
+        released = -(-since[:, None] * share // total)
+        for k, blocks in enumerate(due):
+            served[k] = min(served[k], (np.minimum(released, blocks).sum(1) + slot - since).min())
+    more = np.diff(served, prepend=placed.sum())
+    for (_, s), n in zip(open_blocks, more):
+        placed[s] += n
+    return placed.tolist()
+
+
+def schedule(parts: list[int], start: int, stop: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """The slots from ``start`` to before ``stop``: number of the source, its block, and the block's slot, release and deadline."""
+    total = sum(parts)
+    waiting = [(n * total // parts[s], s, n) for s, n in enumerate(placed_before(parts, start))]
+    heapify(waiting)
+    ready: list[tuple[int, int, int, int]] = []
+    for slot in range(start, stop):
+        while waiting and waiting[0][0] <= slot:
+            release, s, n = heappop(waiting)
+            heappush(ready, (-(-(n + 1) * total // parts[s]), s, n, release))
+        deadline, s, n, release = heappop(ready)
+        yield s, n, slot, release, deadline
+        heappush(waiting, ((n + 1) * total // parts[s], s, n + 1))
+
+
+def block_slots(spark: SparkSession, blocks: dict[str, int], parts: dict[str, int]) -> DataFrame:
+    """The slot of every block: ``slot_source, nth_block, slot, release, deadline, weight``, for so many ``blocks`` of each source."""
+    names, shares = list(blocks), [parts[source] for source in blocks]
+    total, counts = sum(shares), list(blocks.values())
+    end = max((-(-n * total // share) for n, share in zip(counts, shares)), default=0)
+    stretch = max(STRETCH, total // min(shares, default=1))
+    fields = [("slot_source", pa.string()), *((name, pa.int64()) for name in ("nth_block", "slot", "release", "deadline")), ("weight", pa.float64())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch.column(0).to_pylist():
+                slots = (x for x in schedule(shares, start, min(start + stretch, end)) if x[1] < counts[x[0]])
+                while rows := list(islice(slots, STRETCH)):
+                    source, *numbers = zip(*rows)
+                    columns = [[names[s] for s in source], *numbers, [shares[s] / total for s in source]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)], schema=pa.schema(fields))
+
+    tasks = min(-(-end // stretch), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
+    starts = spark.range(0, end, stretch, tasks)
+    return starts.mapInArrow(run, "slot_source string, nth_block bigint, slot bigint, release bigint, deadline bigint, weight double")
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source", block: int = BLOCK) -> DataFrame:
     """``docs`` with its place in the mix: ``mix`` is a struct of ``slot, place`` (order by both), ``block, release, deadline, weight``.
 
-    ``weights`` gives the target weight of each source; a source it leaves out
+    ``weights`` gives the target weight of each source, above 0; a source it leaves out
     gets the smallest weight, so no row is lost. Without ``weights`` they follow
     ``TEMPERATURE``. A null source counts as the source ''. Within a source,
     rows come in the order of a hash of the row. Once a source has run out, its
     slots stay empty and the others keep their proportions. A column ``mix`` of
     ``docs`` is replaced.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     order = F.xxhash64(F.lit(1), F.col("row.doc_id"))
     rows = docs.drop("mix").select(F.struct("*").alias("row"), source.alias("source"))
@@ -78,38 +133,32 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, source_col: st
         f"aggregate(sequence(0, {buckets - 1}), named_struct('sum', 0L, 'starts', cast(array() as array<bigint>)), (a, b) -> "
         "named_struct('sum', a.sum + coalesce(sizes[b], 0L), 'starts', concat(a.starts, array(a.sum))), a -> a.starts)"
     )
-    starts = per_source.select("source", before.alias("starts"))
+    starts = store(per_source.select("source", "n", before.alias("starts")), "mix-sources")
 
+    sizes = {row.source: row.n for row in starts.select("source", "n").orderBy("source").collect()}
     if weights:
-        given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-        weight = F.coalesce(given[F.col("source")], F.lit(min(weights.values())))
+        given = whole_parts(weights)
+        parts = {name: given.get(name, min(given.values())) for name in sizes}
     else:
-        weight = F.pow(F.col("n"), F.lit(TEMPERATURE))
-    weighed = per_source.select("source", weight.cast("double").alias("weight"))
-    total = weighed.agg(F.sum("weight").alias("total"))
-    shares = weighed.join(F.broadcast(total)).select(
-        "source", F.greatest(F.lit(1), F.round(CYCLE * F.col("weight") / F.col("total"))).alias("blocks")
-    )
+        parts = {name: round(100 * n**TEMPERATURE) for name, n in sizes.items()}
+    # Stored, so that its size is known: a short schedule is broadcast, a long one is shuffled.
+    slots = store(block_slots(spark, {name: -(-n // block) for name, n in sizes.items()}, parts), "mix-slots")
 
     within = Window.partitionBy("source", "bucket").orderBy("order")
-    numbered = dealt.withColumn("nth", F.row_number().over(within) - 1).join(F.broadcast(starts), "source")
-    numbered = numbered.withColumn("nth", F.col("nth") + F.get("starts", F.col("bucket")))
-    # Both broadcast tables are bounded by the number of sources and of slots in a cycle.
-    slots = F.broadcast(cycle_slots(shares).withColumnRenamed("source", "slot_source"))
-    nth_block = F.floor(F.col("nth") / block)
-    placed = numbered.withColumn("nth_block", nth_block).join(
-        slots, (F.col("source") == F.col("slot_source")) & (F.col("nth_block") % F.col("blocks") == F.col("turn"))
+    numbered = dealt.withColumn("nth", F.row_number().over(within) - 1).join(F.broadcast(starts.drop("n")), "source")
+    numbered = numbered.withColumn("nth", F.col("nth") + F.get("starts", F.col("bucket"))).drop("starts")
+    placed = numbered.withColumn("own_block", F.floor(F.col("nth") / block)).join(
+        slots, (F.col("source") == F.col("slot_source")) & (F.col("own_block") == F.col("nth_block"))
     )
-    past = F.floor(F.col("nth_block") / F.col("blocks")) * F.col("cycle")
     return placed.select(
         "row.*",
         F.struct(
-            (past + F.col("slot")).alias("slot"),
+            "slot",
             (F.col("nth") % block).cast("int").alias("place"),
             F.col("nth_block").alias("block"),
-            (past + F.col("release")).alias("release"),
-            (past + F.col("deadline")).alias("deadline"),
-            (F.col("blocks") / F.col("cycle")).alias("weight"),
+            "release",
+            "deadline",
+            "weight",
         ).alias("mix"),
     )
 

@@ -105,6 +105,24 @@ def test_mix_stays_within_a_block_of_its_targets(docs):
     assert mixing.mix(docs([])).collect() == []
 
 
+def test_mix_keeps_to_weights_that_fit_no_round_cycle(docs):
+    table = docs({i: "t" for i in range(9000)}, {i: "a" if i % 3 else "b" for i in range(9000)})
+    rows = sorted((r.mix.slot, r.source, r.mix.weight) for r in mixing.mix(table, {"a": 2, "b": 1}, block=1).collect())
+    assert [slot for slot, _, _ in rows] == list(range(9000)) and {w for _, _, w in rows} == {2 / 3, 1 / 3}
+    seen = np.cumsum([source == "a" for _, source, _ in rows])
+    assert np.abs(seen - np.arange(1, 9001) * 2 / 3).max() < 1
+
+
+def test_schedule_is_the_same_from_any_slot():
+    random.seed(6)
+    for _ in range(60):
+        parts = [random.choice((1, random.randint(1, 50), random.randint(1, 2000))) for _ in range(random.randint(1, 9))]
+        whole = list(mixing.schedule(parts, 0, 6000))
+        assert all(release <= slot < deadline for _, _, slot, release, deadline in whole)
+        for start in (1, random.randint(2, 5000), 5000):
+            assert list(mixing.schedule(parts, start, start + 900)) == whole[start : start + 900]
+
+
 def test_quality_and_toxicity_of_held_out_rows(spark, docs):
     """The insult is a made-up word."""
     texts = {i: TEXT[: 40 + i % 37] + (" grobnik" if i % 3 == 0 else "") + (" ***" * 30 if i % 4 == 0 else "") for i in range(400)}
