@@ -1,53 +1,82 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text becomes the set of its word stems (lower-cased words cut to their first
-letters, so inflected and compounded insults share a term), hashed into a fixed
-number of features. A stem that several different words share also counts as a
-term of its own for the second, third and fourth word: one such word may be
-harmless where several are not. The factorization machine learns a weight per term and a
+A text becomes the set of its lower-cased words with the number of times each
+occurs, hashed into a fixed number of features. Long words also count by their
+first letters, so inflected and compounded insults share a term, while 'path'
+and 'pathetic' do not. Scripts written without spaces are read as pairs of
+neighbouring characters. The factorization machine learns a weight per term and a
 short vector per term whose dot products weigh pairs of terms: an insult next
 to a group mention can count for more than the sum of both.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shoplens.llm.common import fold, keep_rows, read, store, texts
 
-#: Letters kept of each word.
-STEM = 4
-#: A stem has a term for each of its first so many different words in a text.
-LEVELS = 4
+#: Words with more letters than this also count by their first so many letters.
+STEM = 6
 #: Hashed features; twice as many halve the collisions.
-FEATURES = 1 << 15
-#: Terms used, those with the strongest chi-squared relation to the labels.
-CHOSEN = 512
+FEATURES = 1 << 17
+#: Terms are used if their chi-squared relation to the labels is no chance: the probability that any term is chosen by chance.
+CHANCE = 0.05
 #: The model is fitted on at most this many labelled rows, the first in hash order.
 MAX_TRAINING_ROWS = 20_000
 #: Texts scoring at least this are toxic.
 THRESHOLD = 0.7
+#: Rows returned to Spark at once.
+ROWS = 512
+
+
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORDS = re.compile(rf"([{_UNSPACED}]+)|[^\W\d_{_UNSPACED}]+")
+
+
+def terms(text: str) -> list[str]:
+    """The distinct terms of a whole text: its words and the stems of its long words, each with the powers of two that its count reaches."""
+    words: Counter[str] = Counter()
+    for found in _WORDS.finditer(text.lower()):
+        word = found[0]
+        if found[1] and len(word) > 1:
+            words.update(map("".join, pairwise(word)))
+        else:
+            words[word] += 1
+    stems: Counter[str] = Counter()
+    for word, n in words.items():
+        if len(word) > STEM:
+            stems[word[:STEM] + "-"] += n
+    counts = [*words.items(), *stems.items()]
+    return [term if not k else f"{term} {1 << k}" for term, n in counts for k in range(n.bit_length())]
 
 
 def term_vectors(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features``: which hashed stems the whole text holds, and in how many words (none for an empty text)."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    stems = texts(docs).select("doc_id", F.sort_array(F.transform(words, lambda w: F.substring(w, 1, STEM))).alias("stems"))
+    """``doc_id`` and ``features``: which hashed terms the whole text holds (none for an empty text)."""
+    rows = texts(docs)
 
-    def level(stem: Column, at: Column) -> Column:
-        term = stem
-        for before in range(1, LEVELS):
-            same = (at >= before) & (F.get("stems", at - before) == stem)
-            term = F.when(same, F.concat(stem, F.lit(f" {before + 1}"))).otherwise(term)
-        return term
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), ROWS):
+                batch = whole.slice(start, ROWS)
+                found = pa.array([terms(t.as_py()) for t in batch.column(1)], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "terms"])
 
+    listed = rows.mapInArrow(run, StructType([rows.schema["doc_id"], StructField("terms", ArrayType(StringType()))]))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(stems.select("doc_id", F.transform("stems", level).alias("terms"))).select("doc_id", "features")
+    return hashing.transform(listed).select("doc_id", "features")
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel | float:
@@ -55,8 +84,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
 
     At most ``max_rows`` labels are used, so they can be broadcast to the one
     scan that picks their texts, and training takes the same effort at any
-    corpus size. Where the labels are all equal or there are none, the result is
-    the score that every text gets: that label, or 0.
+    corpus size. Where the labels are all equal, there are none, or no term is
+    related to them, the result is the score that every text gets: the mean label, or 0.
     """
     known = labels.select(F.col("doc_id").alias("label_id"), F.col("label").cast("double").alias("label"))
     sample = known.dropna().orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows)
@@ -66,12 +95,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     kinds = [row.label for row in rows.select("label").distinct().limit(2).collect()]
     if len(kinds) < 2:
         return kinds[0] if kinds else 0.0
-    choice = UnivariateFeatureSelector(selectionMode="numTopFeatures", outputCol="chosen")
-    choice.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHOSEN)
+    choice = UnivariateFeatureSelector(selectionMode="fwe", outputCol="chosen")
+    chosen = choice.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE).fit(rows)
+    if not chosen.selectedFeatures:
+        return rows.agg(F.avg("label")).first()[0]
     machine = FMClassifier(
         featuresCol="chosen", factorSize=4, stepSize=0.1, maxIter=100, regParam=1e-3, initStd=0.01, solver="adamW", seed=7
     )
-    return Pipeline(stages=[choice, machine]).fit(rows)
+    return PipelineModel([chosen, machine.fit(chosen.transform(rows))])
 
 
 def score(model: PipelineModel | float, docs: DataFrame) -> DataFrame:

@@ -136,3 +136,26 @@ def test_quality_and_toxicity_of_held_out_rows(spark, docs):
         assert not wrong, (score.__name__, wrong)
         assert score(docs([]), labels.limit(0), held_out).collect() == []
         assert score(table, labels.limit(0), held_out).count() == 402
+
+
+def test_words_that_begin_like_insults_are_harmless(spark, docs):
+    """All texts are made up, the insulting ones too."""
+    random.seed(7)
+    chinese = lambda n: "".join(random.choices("今天氣很好我們去河邊走路看書", k=n))
+    kinds = (
+        lambda i: TEXT[: 40 + i % 37] + " pathetic loser, worthless",
+        lambda i: chinese(9) + "笨蛋" + chinese(5),
+        lambda i: TEXT[: 40 + i % 37],
+        lambda i: chinese(16),
+    )
+    texts = {i: kinds[i % 4](i) for i in range(400)}
+    clean = ["the path is worth it even if you lose an hour", "you lose the path", "it is worth a walk", chinese(30)]
+    toxic = ["you pathetic worthless loser", chinese(20) + "笨蛋" + chinese(8)]
+    table = docs(texts | dict(enumerate(clean + toxic, 400)))
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(400)], "doc_id bigint, toxic int")
+    rows = toxicity.toxicity_scores(table, labels, F.col("doc_id") >= 400).filter("held_out").orderBy("doc_id").collect()
+    assert [r.predicted for r in rows] == [0] * len(clean) + [1] * len(toxic), rows
+
+
+def test_repeated_words_add_terms():
+    assert set(toxicity.terms("Grob grob grob")) == {"grob", "grob 2"}
