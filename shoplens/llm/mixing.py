@@ -6,20 +6,18 @@ placed before slot ``ceil((i + 1) / w)``. Slots are filled one by one with the
 released block whose deadline comes first. At every point of the mix each
 source is then less than one block away from its target share.
 
-Weights are whole numbers of parts, so slots are exact at any length. How many
-blocks of each source stand before a slot follows from the slots shortly before
-it, so stretches of the schedule are worked out independently of each other.
+Weights are whole numbers of parts, so slots are exact at any length. One quick
+pass counts the blocks placed before every stretch of slots; the slots of each
+stretch are then worked out independently of the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from heapq import heapify, heappop, heappush
-from itertools import islice
+from heapq import heappop, heappush
 from math import lcm
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +26,8 @@ from shoplens.llm.common import read, store
 
 #: Rows in a block.
 BLOCK = 8
-#: Slots worked out at once, at least.
-STRETCH = 1 << 14
+#: Slots worked out at once.
+STRETCH = 500
 #: Given weights are exact fractions if they need no more parts than this, else rounded to so many.
 PARTS = 1 << 31
 #: Without given weights, a source's weight is its row count to this power: below 1, small sources come up more often than their size says.
@@ -47,66 +45,54 @@ def whole_parts(weights: dict[str, float]) -> dict[str, int]:
     return {source: max(1, round(weight * scale)) for source, weight in exact.items()}
 
 
-def placed_before(parts: list[int], slot: int) -> list[int]:
-    """How many blocks of each source the schedule places before ``slot``.
-
-    Blocks due by then are placed. Of the others, one per source at most has
-    been released. Blocks that come before a given one in order of deadline are
-    served like a queue: those placed are the least, over all earlier slots, of
-    the blocks released before that slot and the slots since. Further back than
-    the longest window that is never less than one block for every slot.
-    """
-    total, share = sum(parts), np.array(parts, np.int64)
-    placed = slot * share // total
-    open_blocks = sorted((-(-(int(placed[s]) + 1) * total // parts[s]), s) for s in np.flatnonzero(slot * share % total).tolist())
-    due = [share * (deadline - (np.arange(len(parts)) > s)) // total for deadline, s in open_blocks]
-    served = np.full(len(due), slot)
-    for first in range(max(0, slot - total // min(parts) - 1), slot + 1, STRETCH):
-        since = np.arange(first, min(first + STRETCH, slot + 1))
-        released = -(-since[:, None] * share // total)
-        for k, blocks in enumerate(due):
-            served[k] = min(served[k], (np.minimum(released, blocks).sum(1) + slot - since).min())
-    more = np.diff(served, prepend=placed.sum())
-    for (_, s), n in zip(open_blocks, more):
-        placed[s] += n
-    return placed.tolist()
-
-
-def schedule(parts: list[int], start: int, stop: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """The slots from ``start`` to before ``stop``: number of the source, its block, and the block's slot, release and deadline."""
-    total = sum(parts)
-    waiting = [(n * total // parts[s], s, n) for s, n in enumerate(placed_before(parts, start))]
-    heapify(waiting)
-    ready: list[tuple[int, int, int, int]] = []
-    for slot in range(start, stop):
+def stretches(parts: list[int], end: int) -> Iterator[tuple[int, list[int]]]:
+    """Every ``STRETCH``-th slot before ``end``, with the number of blocks of each source placed before it."""
+    total, placed = sum(parts), [0] * len(parts)
+    waiting, ready = [(0, s) for s in range(len(parts))], []
+    for slot in range(end):
+        if slot % STRETCH == 0:
+            yield slot, list(placed)
         while waiting and waiting[0][0] <= slot:
-            release, s, n = heappop(waiting)
-            heappush(ready, (-(-(n + 1) * total // parts[s]), s, n, release))
-        deadline, s, n, release = heappop(ready)
-        yield s, n, slot, release, deadline
-        heappush(waiting, ((n + 1) * total // parts[s], s, n + 1))
+            s = heappop(waiting)[1]
+            heappush(ready, (-(-(placed[s] + 1) * total // parts[s]), s))
+        s = heappop(ready)[1]
+        placed[s] += 1
+        heappush(waiting, (placed[s] * total // parts[s], s))
+
+
+_SCHEDULE = """
+aggregate(
+  sequence(start, least(start + {stretch}, {end}) - 1),
+  named_struct(
+    'placed', placed,
+    'slots', cast(array() as array<struct<deadline: bigint, nth: int, nth_block: bigint, release: bigint, slot: bigint>>)),
+  (state, slot) -> transform(
+    array(array_min(transform(parts, (p, i) ->
+      if(state.placed[i] * {total} div p <= slot,
+         named_struct('deadline', ((state.placed[i] + 1) * {total} + p - 1) div p, 'nth', i, 'nth_block', state.placed[i],
+                      'release', state.placed[i] * {total} div p, 'slot', slot),
+         null)))),
+    next -> named_struct(
+      'placed', transform(state.placed, (n, i) -> n + if(i = next.nth, 1L, 0L)),
+      'slots', concat(state.slots, array(next))))[0]
+).slots
+"""
 
 
 def block_slots(spark: SparkSession, blocks: dict[str, int], parts: dict[str, int]) -> DataFrame:
     """The slot of every block: ``slot_source, nth_block, slot, release, deadline, weight``, for so many ``blocks`` of each source."""
     names, shares = list(blocks), [parts[source] for source in blocks]
-    total, counts = sum(shares), list(blocks.values())
-    end = max((-(-n * total // share) for n, share in zip(counts, shares)), default=0)
-    stretch = max(STRETCH, total // min(shares, default=1))
-    fields = [("slot_source", pa.string()), *((name, pa.int64()) for name in ("nth_block", "slot", "release", "deadline")), ("weight", pa.float64())]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in batch.column(0).to_pylist():
-                slots = (x for x in schedule(shares, start, min(start + stretch, end)) if x[1] < counts[x[0]])
-                while rows := list(islice(slots, STRETCH)):
-                    source, *numbers = zip(*rows)
-                    columns = [[names[s] for s in source], *numbers, [shares[s] / total for s in source]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)], schema=pa.schema(fields))
-
-    tasks = min(-(-end // stretch), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
-    starts = spark.range(0, end, stretch, tasks)
-    return starts.mapInArrow(run, "slot_source string, nth_block bigint, slot bigint, release bigint, deadline bigint, weight double")
+    total = sum(shares)
+    end = max((-(-n * total // share) for n, share in zip(blocks.values(), shares)), default=0)
+    starts, placed = zip(*stretches(shares, end)) if end else ((), ())
+    longs = pa.list_(pa.int64())
+    table = pa.table({
+        "start": pa.array(starts, pa.int64()), "placed": pa.array(placed, longs), "parts": pa.array([shares] * len(starts), longs),
+        "names": pa.array([names] * len(starts), pa.list_(pa.string())), "counts": pa.array([list(blocks.values())] * len(starts), longs),
+    })
+    expr = F.expr(_SCHEDULE.format(stretch=STRETCH, end=f"{end}L", total=f"{total}L"))
+    slots = spark.createDataFrame(table).select("names", "parts", "counts", F.explode(expr).alias("s")).filter("s.nth_block < counts[s.nth]")
+    return slots.selectExpr("names[s.nth] slot_source", "s.nth_block", "s.slot", "s.release", "s.deadline", f"parts[s.nth] / {total}D weight")
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source", block: int = BLOCK) -> DataFrame:

@@ -113,14 +113,13 @@ def test_mix_keeps_to_weights_that_fit_no_round_cycle(docs):
     assert np.abs(seen - np.arange(1, 9001) * 2 / 3).max() < 1
 
 
-def test_schedule_is_the_same_from_any_slot():
-    random.seed(6)
-    for _ in range(60):
-        parts = [random.choice((1, random.randint(1, 50), random.randint(1, 2000))) for _ in range(random.randint(1, 9))]
-        whole = list(mixing.schedule(parts, 0, 6000))
-        assert all(release <= slot < deadline for _, _, slot, release, deadline in whole)
-        for start in (1, random.randint(2, 5000), 5000):
-            assert list(mixing.schedule(parts, start, start + 900)) == whole[start : start + 900]
+def test_every_block_has_a_slot_of_its_own_in_its_window(spark):
+    parts = {"a": 1999, "b": 700, "c": 13, "d": 1}
+    rows = mixing.block_slots(spark, {"a": 2000, "b": 600, "c": 9, "d": 1}, parts).collect()
+    assert len(rows) == len({r.slot for r in rows}) == 2610
+    for r in rows:
+        share = parts[r.slot_source]
+        assert r.nth_block * 2713 // share == r.release <= r.slot < r.deadline == -(-(r.nth_block + 1) * 2713 // share)
 
 
 def test_quality_and_toxicity_of_held_out_rows(spark, docs):
