@@ -113,13 +113,34 @@ def test_mix_keeps_to_weights_that_fit_no_round_cycle(docs):
     assert np.abs(seen - np.arange(1, 9001) * 2 / 3).max() < 1
 
 
-def test_every_block_has_a_slot_of_its_own_in_its_window(spark):
-    parts = {"a": 1999, "b": 700, "c": 13, "d": 1}
-    rows = mixing.block_slots(spark, {"a": 2000, "b": 600, "c": 9, "d": 1}, parts).collect()
-    assert len(rows) == len({r.slot for r in rows}) == 2610
-    for r in rows:
-        share = parts[r.slot_source]
-        assert r.nth_block * 2713 // share == r.release <= r.slot < r.deadline == -(-(r.nth_block + 1) * 2713 // share)
+def _earliest_deadline_first(parts, blocks):
+    """Slot of every block, going through all slots one by one."""
+    total, placed, slots, slot = sum(parts.values()), dict.fromkeys(parts, 0), {}, 0
+    while any((s, n - 1) not in slots for s, n in blocks.items()):
+        ready = [(-(-(i + 1) * total // parts[s]), nth, s) for nth, (s, i) in enumerate(placed.items()) if i * total // parts[s] <= slot]
+        source = min(ready)[2]
+        slots[source, placed[source]] = slot
+        placed[source] += 1
+        slot += 1
+    return {key: slot for key, slot in slots.items() if key[1] < blocks[key[0]]}
+
+
+def test_mix_equals_a_plain_earliest_deadline_run(docs):
+    """Over many periods, with a source that runs out early and one that is rare."""
+    names = {i: "abcd"[(i % 7 > 2) + (i % 7 > 4) + (i % 91 == 90)] for i in range(3000)}
+    weights = {"a": 0.45, "b": 0.35, "c": 0.19, "d": 0.01}
+    rows = mixing.mix(docs({i: "t" for i in names}, names), weights, block=3).collect()
+    held = {s: -(-list(names.values()).count(s) // 3) for s in "abcd"}
+    assert {(r.source, r.mix.block): r.mix.slot for r in rows} == _earliest_deadline_first({"a": 45, "b": 35, "c": 19, "d": 1}, held)
+
+
+def test_mix_of_a_very_rare_source_and_of_repeated_rows(spark, docs):
+    table = docs({i: "t" for i in range(500)}, {i: "rare" if i % 2 else "common" for i in range(500)})
+    rows = mixing.mix(table, {"rare": 0.000001, "common": 0.999999}, block=1).collect()
+    assert max(r.mix.slot for r in rows) >= 249_000_000 and all(r.mix.release <= r.mix.slot < r.mix.deadline for r in rows)
+    same = spark.createDataFrame([(i % 3 or None, f"t{i % 2}", None) for i in range(60)], "doc_id bigint, text string, source string")
+    placed = lambda n: sorted((r.mix.slot, r.mix.place, r.doc_id or 0, r.text) for r in mixing.mix(same.repartition(n)).collect())
+    assert placed(1) == placed(5) and len({r[:2] for r in placed(1)}) == 60
 
 
 def test_quality_and_toxicity_of_held_out_rows(spark, docs):
