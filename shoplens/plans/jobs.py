@@ -9,6 +9,8 @@ leaves its tables unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ from shoplens.functions.json import field_text, with_object
 from shoplens.operators import activity, alerts, cdc, intake, orders, sales, users
 from shoplens.plans.sales import sale_rows_of
 from shoplens.session import input_tag, work_dir
-from shoplens.sources.sinks import KeyedTable, overwrite_partitions
+from shoplens.sources.sinks import KeyedTable, PartTable, overwrite_partitions
 from shoplens.sources.tables import read_table
 
 #: Version of the jobs' output layout and rules; default folders of another version are never mixed in.
-JOB_VERSION = 4
+JOB_VERSION = 5
 #: A keyed table is compacted once this many batches have gathered; each batch holds changed rows only.
 COMPACT_AFTER = 8
 
@@ -134,27 +136,56 @@ def sale_detail_job(spark: SparkSession, root: str, out: str | None = None) -> D
     return table.latest(spark, rows).select(*sales.SALE_COLUMNS)
 
 
+ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
+
+
 def alert_table(path: str) -> KeyedTable:
-    """Coupon alerts keyed by alert id; a later window end replaces an earlier one of the same minute."""
-    return KeyedTable(path, ["alert_id"], ["ts"])
+    """Coupon alerts by day of window end and alert id; the later run wins, and may withdraw an alert."""
+    return KeyedTable(path, ["dt", "alert_id"], ["run"], ["dt"])
+
+
+def _with_day(found: DataFrame) -> DataFrame:
+    return found.withColumn("dt", F.to_date(F.timestamp_millis("ts")))
 
 
 def coupon_alerts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Compute coupon-abuse alerts from the behaviour events and upsert them by alert id.
+    """Take in the behaviour events of new logs and bring the coupon-abuse alerts they touch up to date.
 
-    Stored alerts from the time that the logs span are replaced, so one that a
-    late click disproves is withdrawn; older and newer ones stay.
+    ``root`` may hold all logs or just the next slice: events are kept in a
+    table by day, so windows that reach back into earlier slices are whole.
+    Alerts of each device and day with new events are worked out again, those
+    that a late click disproves are withdrawn, and all others stay untouched.
     """
     path = _out(spark, out, "coupon_alerts", root)
-    table = alert_table(f"{path}/alerts")
-    logs = read_table(spark, root, "app_logs")
-    found = alerts.alerts(intake.behaviour(logs))
-    span = logs.agg(F.min(F.unix_millis("ingest_ts")).alias("first"), F.max(F.unix_millis("ingest_ts")).alias("last")).first()
-    stored = table.latest(spark, found)
-    if span["first"] is not None:
-        stored = stored.filter(~F.col("ts").between(span["first"], span["last"] + alerts.WINDOW_MS))
-    table.replace(found.unionByName(stored))
-    return table.latest(spark).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
+    events, table = PartTable(f"{path}/events"), alert_table(f"{path}/alerts")
+    received = intake.behaviour(read_table(spark, root, "app_logs")).withColumn("dt", F.to_date("ingest_ts"))
+    done = max(table.batch_ids(spark), default=-1)
+    run = max(events.next_batch_id(spark), done + 1)
+    if run:
+        received = received.join(events.read(spark, received).select("dt", "seq"), ["dt", "seq"], "left_anti")
+    events.write(received, run)
+    # Also holds the events of a run that ended before it wrote its alerts.
+    new = events.read(spark, received, after=done)
+
+    late = F.col("ingest_ts") + F.expr(f"INTERVAL {alerts.WINDOW_MS // 1000} SECONDS")
+    touched = new.select("mid", F.explode(F.array_distinct(F.array(F.to_date("ingest_ts"), F.to_date(late)))).alias("dt")).distinct()
+    if done < 0:
+        found = _with_day(alerts.alerts(new))
+        stored = None
+    else:
+        days = {row.dt for row in touched.select("dt").distinct().collect()}
+        around = {str(day - dt.timedelta(days=before)) for day in days for before in (0, 1)}
+        near = events.read(spark, received, around).join(touched.select("mid").distinct(), "mid", "left_semi")
+        found = _with_day(alerts.alerts(near)).join(touched, ["mid", "dt"], "left_semi")
+        stored = table.latest(spark).filter(F.col("dt").isin(days)).join(touched, ["mid", "dt"], "left_semi")
+    rows = found.withColumn("withdrawn", F.lit(False))
+    if stored is not None:
+        gone = stored.join(found.select("dt", "alert_id"), ["dt", "alert_id"], "left_anti").withColumn("withdrawn", F.lit(True))
+        rows = rows.unionByName(gone.drop("run"))
+    table.upsert(rows.withColumn("run", F.lit(run)), ["run"], stored, run)
+    table.compact(spark, COMPACT_AFTER)
+    like = rows.withColumn("run", F.lit(run))
+    return table.latest(spark, like).filter(~F.col("withdrawn")).select(*ALERT_COLUMNS)
 
 
 def routed_table(path: str) -> KeyedTable:

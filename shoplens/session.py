@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 #: Every day and hour in this library is a UTC calendar day or hour.
 ZONE = "UTC"
+#: Session setting that keeps the work folder of a local session without ``spark.checkpoint.dir``.
+WORK = "shoplens.work.dir"
 
 
 def build_session(
@@ -54,17 +56,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
     folder). Only when a local session names none, as in tests, a fresh
-    temporary folder is made and registered as the checkpoint folder; on a
-    cluster, where each machine would see its own, that is an error.
+    temporary folder is made and used from then on; on a cluster, where each
+    machine would see its own, that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(WORK, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     if "://" not in root and not root.startswith("/"):

@@ -11,6 +11,7 @@ later reads start from.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,63 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
     )
 
 
+def partition_folders(spark: SparkSession, path: str, columns: list[str]) -> list[tuple[str, ...]]:
+    """Values of the partition folders ``<column>=<value>/...`` under ``path``; only folder names are listed, no files."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pattern = hadoop.Path("/".join([path, *(f"{column}=*" for column in columns)]))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    parts = [status.getPath().toString().split("/")[-len(columns) :] for status in found or []]
+    return [tuple(part.split("=", 1)[1] for part in folder) for folder in parts]
+
+
+def read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame | None:
+    """Rows of some partition folders under ``path``, with their partition columns; None if they hold no file."""
+    if not folders:
+        return None
+    try:
+        return spark.read.option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
+    except AnalysisException as err:  # batches without rows leave no file
+        if err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
+class PartTable:
+    """Rows that are only ever added, in folders ``<part>=<value>/batch_id=N`` of plain Parquet.
+
+    ``part`` is a column such as a day or a range of ids. Reads name the values
+    they need, so neither their files nor the listing grows with the rest of
+    the table. A batch that is written again replaces what it wrote before.
+    """
+
+    def __init__(self, path: str, part: str = "dt"):
+        self.path, self.part = path.rstrip("/"), part
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), self.path, [self.part, "batch_id"])
+
+    def values(self, spark: SparkSession) -> set[str]:
+        """Every value of the part column that has rows, as text."""
+        return {value for value, _ in partition_folders(spark, self.path, [self.part, "batch_id"])}
+
+    def read(
+        self, spark: SparkSession, like: DataFrame, values: set[str] | None = None, after: int = -1, upto: int | None = None
+    ) -> DataFrame:
+        """Rows with the columns of ``like``: those of some ``values`` (default: all) from batches after one and up to another."""
+        folders = [
+            f"{self.part}={value}/batch_id={batch}"
+            for value, batch in partition_folders(spark, self.path, [self.part, "batch_id"])
+            if (values is None or value in values) and int(batch) > after and (upto is None or int(batch) <= upto)
+        ]
+        rows = read_folders(spark, self.path, folders)
+        if rows is None:
+            return spark.createDataFrame([], like.schema)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in like.schema))
+
+    def next_batch_id(self, spark: SparkSession) -> int:
+        return max((int(batch) for _, batch in partition_folders(spark, self.path, [self.part, "batch_id"])), default=-1) + 1
+
+
 class KeyedTable:
     """A keyed table on Parquet: append batches idempotently, read the latest row per key.
 
@@ -57,32 +115,20 @@ class KeyedTable:
     def snapshots(self) -> str:
         return f"{self.path}/snapshots"
 
-    def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
-        try:
-            return spark.read.option("basePath", folder).parquet(folder)
-        except Exception as err:  # an absent or empty folder means no rows yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    @staticmethod
-    def _numbers(df: DataFrame | None, name: str) -> list[int]:
-        """Numbers in ``<name>=N`` folder names of the files of ``df`` (a listing, no data read)."""
-        if df is None:
-            return []
-        found = set()
-        for f in df.inputFiles():
-            for part in f.split("/"):
-                if part.startswith(f"{name}="):
-                    found.add(int(part.split("=", 1)[1]))
-        return sorted(found)
-
     def batch_ids(self, spark: SparkSession) -> list[int]:
-        return self._numbers(self._read(spark, self.batches), "batch_id")
+        return sorted(int(number) for (number,) in partition_folders(spark, self.batches, ["batch_id"]))
 
     def snapshot_upto(self, spark: SparkSession) -> int | None:
-        ups = self._numbers(self._read(spark, self.snapshots), "upto")
-        return ups[-1] if ups else None
+        ups = [int(number) for (number,) in partition_folders(spark, self.snapshots, ["upto"])]
+        return max(ups, default=None)
+
+    def _batches(self, spark: SparkSession, ids: list[int]) -> DataFrame | None:
+        rows = read_folders(spark, self.batches, [f"batch_id={i}" for i in ids])
+        return None if rows is None else rows.drop("batch_id")
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows of one batch; None if it has none."""
+        return self._batches(spark, [batch_id])
 
     def next_batch_id(self, spark: SparkSession) -> int:
         known = self.batch_ids(spark)
@@ -116,15 +162,13 @@ class KeyedTable:
         writer.parquet(self.batches)
 
     def versions(self, spark: SparkSession) -> DataFrame | None:
-        """Every stored row: the newest snapshot plus the batches written after it."""
+        """Every stored row: the newest snapshot plus the batches written after it. No other folder is listed."""
         upto = self.snapshot_upto(spark)
-        batches = self._read(spark, self.batches)
-        if upto is None:
-            return None if batches is None else batches.drop("batch_id")
-        base = self._read(spark, self.snapshots).filter(F.col("upto") == upto).drop("upto")
-        if batches is None:
-            return base
-        return base.unionByName(batches.filter(F.col("batch_id") > upto).drop("batch_id"))
+        later = self._batches(spark, [i for i in self.batch_ids(spark) if upto is None or i > upto])
+        base = None if upto is None else read_folders(spark, self.snapshots, [f"upto={upto}"])
+        if base is None or later is None:
+            return later if base is None else base.drop("upto")
+        return base.drop("upto").unionByName(later)
 
     def latest(self, spark: SparkSession, like: DataFrame | None = None) -> DataFrame | None:
         """One row per key: the version with the largest order columns. Exact copies collapse to one.
@@ -142,19 +186,22 @@ class KeyedTable:
             *self.keys, "r.*"
         )
 
-    def upsert(self, df: DataFrame, ignore: list[str] | None = None) -> None:
+    def upsert(
+        self, df: DataFrame, ignore: list[str] | None = None, stored: DataFrame | None = None, batch_id: int | None = None
+    ) -> None:
         """Append the newest row per key of ``df`` where it differs from the stored one.
 
         Columns in ``ignore``, such as a run number, do not count as a difference.
-        A rerun on unchanged input stores no row again.
+        A rerun on unchanged input stores no row again. A caller that knows which
+        stored rows can share a key with ``df`` passes them as ``stored``.
         """
-        fresh, stored = self._newest(df), self.latest(df.sparkSession)
+        fresh, stored = self._newest(df), self.latest(df.sparkSession) if stored is None else stored
         if stored is not None:
             compared = [c for c in fresh.columns if c not in (ignore or [])]
             held = stored.select(*[F.col(c).alias(f"held_{c}") for c in compared])
             same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in compared]
             fresh = fresh.join(held, same, "left_anti")
-        self.write_batch(fresh)
+        self.write_batch(fresh, batch_id)
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df``, one row per key, the whole table: a new snapshot hides every row stored before."""
@@ -168,13 +215,14 @@ class KeyedTable:
         """
         upto = self.snapshot_upto(spark)
         recent = [i for i in self.batch_ids(spark) if upto is None or i > upto]
+        if len(recent) >= min_batches:
+            recent = [i for i in recent if self.batch(spark, i) is not None]
         if recent and len(recent) >= min_batches:
             self._write_snapshot(self.latest(spark), recent[-1])
 
     def history(self, spark: SparkSession) -> DataFrame | None:
         """Every row of every batch, those before the newest snapshot included."""
-        batches = self._read(spark, self.batches)
-        return None if batches is None else batches.drop("batch_id")
+        return self._batches(spark, self.batch_ids(spark))
 
     def compact_history(self, spark: SparkSession) -> None:
         """Write the snapshot of the newest batch anew from all batches, for tables whose old batches are rewritten."""

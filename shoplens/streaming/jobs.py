@@ -8,6 +8,7 @@ per key by a position from the data.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import alerts, cdc, intake, orders, sales, users
 from shoplens.plans import jobs
 from shoplens.session import input_tag, work_dir
-from shoplens.sources.sinks import KeyedTable
-from shoplens.sources.tables import no_rows, read_landing, spread_stream, stream_table
+from shoplens.sources.sinks import KeyedTable, PartTable
+from shoplens.sources.tables import no_rows, spread_stream, stream_table
 
 #: Allowed lateness of behaviour events for the alert windows.
 ALERT_LATENESS = "10 minutes"
 #: Version of the stateful plans. A checkpoint belongs to one version of a query;
 #: bump this when a plan's state changes so default folders start fresh.
-PLAN_VERSION = 4
+PLAN_VERSION = 5
 
 
 def _run(writer, checkpoint: str, trigger: dict | None, result: Callable[[], DataFrame]) -> DataFrame | StreamingQuery:
@@ -200,34 +201,58 @@ def stream_coupon_alerts(
     spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None, lateness: str = ALERT_LATENESS,
 ) -> DataFrame | StreamingQuery:
-    """Coupon-abuse alerts from sliding event-time windows, final once the watermark passes a window.
+    """Coupon-abuse alerts of a live log stream, each written once, when the watermark has passed its whole minute.
 
-    Windows are aggregated in append mode, so each is emitted once, after no
-    event within the allowed lateness can change it. Each micro-batch keeps
-    the last alerting window per device and minute, looks up the window's
-    actions in the received logs (the landing folder the stream reads), and
-    upserts the alert by id.
+    The watermark is the newest receive time so far less the allowed
+    ``lateness``. Each micro-batch adds its events to a table by day and then
+    works out the alerts of the minutes that the watermark has newly passed,
+    from the stored events near them: no window state is kept, and an event
+    that comes after its minute is closed changes no written alert.
+
+    After a bounded run the minutes that are still open are worked out for the
+    returned rows as if no more logs came. They are not written, so a later run
+    that brings more logs decides them.
     """
     data, ckpt = _paths(spark, out, "stream_coupon_alerts", root)
-    raw = spread_stream(stream_table(spark, root, "app_logs", glob, files_per_batch), "app_logs")
-    events = intake.behaviour(raw).withWatermark("ingest_ts", lateness)
-    table = jobs.alert_table(f"{data}/alerts")
+    allowed = spark.sql(f"SELECT unix_millis(timestamp_seconds(0) + INTERVAL {lateness})").first()[0]
+    like = intake.behaviour(no_rows(spark, "app_logs")).withColumn("dt", F.to_date("ingest_ts"))
+    events = PartTable(f"{data}/events")
+    progress = KeyedTable(f"{data}/progress", ["newest"], ["newest"])
+    table = KeyedTable(f"{data}/alerts", ["alert_id"], ["ts"])
+
+    def near(first: int | None, end: int | None, upto: int | None = None) -> DataFrame:
+        """Alerts of some minutes from the events on the days around them."""
+        days = events.values(spark)
+        if first is not None:
+            earliest = dt.datetime.fromtimestamp(first * 60 - alerts.WINDOW_MS // 1000, dt.timezone.utc).date()
+            days = {day for day in days if day >= str(earliest)}
+        return alerts.alerts_of_minutes(events.read(spark, like, days, upto=upto), first, end)
+
+    def reached(before: int | None = None):
+        """Newest receive time and first open minute after the last micro-batch, or after the one before ``before``."""
+        done = [i for i in progress.batch_ids(spark) if before is None or i < before]
+        rows = progress.batch(spark, done[-1]) if done else None
+        return None if rows is None else rows.first()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        last = alerts.last_per_minute(alerts.alerting_of(batch)).persist()
-        if last.isEmpty():
-            last.unpersist()
-            return
-        bounds = last.agg(F.min("start").alias("lo"), F.max("start").alias("hi")).first()
-        lo = bounds["lo"] * alerts.PANE_MS
-        hi = (bounds["hi"] + alerts.PANES_PER_WINDOW) * alerts.PANE_MS
-        received = read_landing(spark, root, "app_logs", glob).filter(
-            (F.col("ingest_ts") >= F.timestamp_millis(F.lit(lo))) & (F.col("ingest_ts") < F.timestamp_millis(F.lit(hi)))
-        )
-        table.write_batch(alerts.alerts_with_actions(last, intake.behaviour(received)), batch_id)
-        last.unpersist()
-
-    writer = alerts.stream_windows(events).writeStream.outputMode("append").foreachBatch(write)
-    like = alerts.alerts(intake.behaviour(no_rows(spark, "app_logs")))
-    result = lambda: table.latest(spark, like).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
-    return _run(writer, f"{ckpt}/alerts", trigger, result)
+        batch.persist()
+        newest = batch.agg(F.max(F.unix_millis("ingest_ts"))).first()[0]
+        events.write(intake.behaviour(batch).withColumn("dt", F.to_date("ingest_ts")), batch_id)
+        batch.unpersist()
+        last = reached(batch_id)
+        if last is not None:
+            newest = max(last.newest, newest or last.newest)
+        if newest is not None:
+            first, end = None if last is None else last.open_minute, (newest - allowed) // 60_000
+            if first is None or end > first:
+                table.write_batch(near(first, end, batch_id), batch_id)
+            end = end if first is None else max(first, end)
+            progress.write_batch(spark.createDataFrame([(newest, end)], "newest bigint, open_minute bigint"), batch_id)
+
+    def result() -> DataFrame:
+        last = reached()
+        still_open = near(None if last is None else last.open_minute, None)
+        return table.latest(spark, still_open).unionByName(still_open).select(*jobs.ALERT_COLUMNS)
+
+    logs = spread_stream(stream_table(spark, root, "app_logs", glob, files_per_batch), "app_logs")
+    return _run(logs.writeStream.foreachBatch(write), f"{ckpt}/alerts", trigger, result)

@@ -4,9 +4,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.operators import intake
 from shoplens.plans import jobs
-from shoplens.sources.tables import no_rows, table_path
+from shoplens.sources.sinks import PartTable
+from shoplens.sources.tables import no_rows, read_table, table_path
 
 NOON = dt.datetime(2024, 3, 5, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -33,6 +36,22 @@ def test_a_late_click_withdraws_stored_alerts(spark, scratch):
     assert jobs.coupon_alerts_job(spark, scratch, f"{scratch}/out").collect() == []
 
 
+def test_slices_of_logs_give_the_alerts_of_one_run_over_all(spark, data_dir, scratch):
+    """Also with a run that stored its events but ended before it wrote alerts."""
+    logs = read_table(spark, str(data_dir / "sf0.01"), "app_logs").filter(F.to_date("ingest_ts") <= "2024-03-06")
+    bounds = [0, *logs.approxQuantile("seq", [0.3, 0.31, 0.7], 0), 1 << 40]
+    for part, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        logs.filter((F.col("seq") >= low) & (F.col("seq") < high)).write.parquet(table_path(f"{scratch}/{part}", "app_logs"))
+    logs.write.parquet(table_path(f"{scratch}/all", "app_logs"))
+    want = sorted(jobs.coupon_alerts_job(spark, f"{scratch}/all", f"{scratch}/whole").collect())
+    for part in range(4):
+        if part == 2:
+            rows = intake.behaviour(read_table(spark, f"{scratch}/{part}", "app_logs")).withColumn("dt", F.to_date("ingest_ts"))
+            PartTable(f"{scratch}/out/events").write(rows, 2)
+        got = jobs.coupon_alerts_job(spark, f"{scratch}/{part}", f"{scratch}/out")
+    assert len(want) > 50 and sorted(got.collect()) == want
+
+
 def test_broken_orders_and_lines_reach_the_rejects(spark, scratch):
     good = '{"id": "1", "order_id": "1", "total_amount": "1.5", "order_price": "1.5", "create_time": "2024-03-05 12:00:00"}'
     images = [good, good[:20], good.replace("1.5", "n/a")]

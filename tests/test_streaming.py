@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens import streaming
 from shoplens.plans import activity, feed, jobs, logs
 from shoplens.plans import sales as sale_plans
+from shoplens.sources.sinks import KeyedTable
 from shoplens.sources.tables import read_table
 
 
@@ -107,28 +108,30 @@ def test_sale_stream_rows_are_batch_rows(spark, data_dir, scratch, landing):
 
 
 def test_alert_stream_agrees_where_no_event_is_late(spark, data_dir, scratch, landing):
+    """The stream stops and starts again; no alert is missing, and each is written once."""
     files, folder = landing("app_logs", "seq")
-    _land(files, folder, 4_000_000)
-    root = str(data_dir / "sf0.001")
-    got = {r.alert_id: tuple(r) for r in streaming.stream_coupon_alerts(spark, folder, f"{scratch}/out", glob="*.parquet", files_per_batch=1).collect()}
+    root, out = str(data_dir / "sf0.001"), f"{scratch}/out"
+    for part in range(1, 5):
+        _land(files[:part], folder, 4_000_000)
+        rows = streaming.stream_coupon_alerts(spark, folder, out, glob="*.parquet", files_per_batch=1).collect()
+    got = {r.alert_id: tuple(r) for r in rows}
+    written = [r.alert_id for r in KeyedTable(f"{out}/data/alerts", ["alert_id"], ["ts"]).versions(spark).collect()]
+    assert len(got) == len(rows) and len(written) == len(set(written)) and 0 < len(written) < len(got) + 1
     want = {r.alert_id: tuple(r) for r in jobs.coupon_alerts_job(spark, root, f"{scratch}/batch").collect()}
-    logs_df = read_table(spark, root, "app_logs").select("seq", "ingest_ts", "body").collect()
-    newest, late_times = None, []
-    lateness = dt.timedelta(minutes=10)
-    for r in sorted(logs_df, key=lambda r: r.seq):
-        if newest is not None and newest - r.ingest_ts > lateness:
+    logs_df = read_table(spark, root, "app_logs").select("seq", "ingest_ts").collect()
+    newest, late_times = dt.datetime.min, []
+    for r in sorted(logs_df):
+        if newest > dt.datetime.min and newest - r.ingest_ts > dt.timedelta(minutes=10):
             late_times.append(r.ingest_ts)
-        newest = r.ingest_ts if newest is None else max(newest, r.ingest_ts)
+        newest = max(newest, r.ingest_ts)
 
     def touched(alert_id):
-        minute = int(alert_id.rsplit("_", 1)[1])
-        lo = dt.datetime(1970, 1, 1) + dt.timedelta(minutes=minute) - dt.timedelta(seconds=300)
-        hi = dt.datetime(1970, 1, 1) + dt.timedelta(minutes=minute + 1)
-        return any(lo <= t < hi for t in late_times)
-
-    for alert_id in set(got) | set(want):
-        if not touched(alert_id):
-            assert got.get(alert_id) == want.get(alert_id), alert_id
+        minute = dt.datetime(1970, 1, 1) + dt.timedelta(minutes=int(alert_id.rsplit("_", 1)[1]))
+        return any(minute - dt.timedelta(seconds=300) <= t < minute + dt.timedelta(minutes=1) for t in late_times)
+
+    certain = {i for i in set(got) | set(want) if not touched(i)}
+    assert len(certain) > 0.5 * len(want)
+    assert {i: got.get(i) for i in certain} == {i: want.get(i) for i in certain}
 
 
 def test_change_feed_streams_lose_no_late_entry(spark, data_dir, scratch):
