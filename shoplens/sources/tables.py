@@ -8,6 +8,7 @@ types, and a streaming read of the same folder gets the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import ensure_utc
@@ -96,7 +97,7 @@ def no_rows(spark: SparkSession, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, glob: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str | DataFrame, name: str, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streaming read of one raw table from a landing folder of Parquet files.
 
@@ -104,8 +105,13 @@ def stream_table(
     ``glob`` (for example ``"*.parquet"``) for a folder where new files keep
     arriving. Files are taken oldest first, and ``files_per_batch`` bounds each
     micro-batch so a backlog is worked off in steps instead of one huge batch.
+
+    Any other stream, such as decoded messages of a topic, can be given in place
+    of the folder; it must have the declared columns.
     """
     ensure_utc(spark)
+    if isinstance(folder, DataFrame):
+        return folder.select(*(F.col(field.name).cast(field.dataType) for field in SCHEMAS[name]))
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -121,9 +127,3 @@ def spread_stream(df: DataFrame, name: str) -> DataFrame:
     first; the shuffle moves the narrow raw rows once per micro-batch.
     """
     return df.repartition(SPREAD_KEYS[name])
-
-
-def read_landing(spark: SparkSession, folder: str, name: str, glob: str | None = None) -> DataFrame:
-    """Batch read of the files a stream of ``name`` takes from its landing folder."""
-    ensure_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet").parquet(folder)

@@ -8,6 +8,7 @@ has its own checkpoint folder, so a restart resumes where it stopped, and its
 sink is idempotent per micro-batch.
 """
 
+from shoplens.streaming.dashboard import stream_dashboard_hourly
 from shoplens.streaming.jobs import (
     stream_cdc_routing,
     stream_coupon_alerts,
@@ -22,6 +23,7 @@ __all__ = [
     "stream_cdc_routing",
     "stream_coupon_alerts",
     "stream_daily_active_devices",
+    "stream_dashboard_hourly",
     "stream_log_intake",
     "stream_order_facts",
     "stream_sale_detail",

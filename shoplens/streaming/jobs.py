@@ -28,6 +28,11 @@ ALERT_LATENESS = "10 minutes"
 PLAN_VERSION = 5
 
 
+def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start the query with its checkpoint; by default it processes the input at hand and ends."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
 def _run(writer, checkpoint: str, trigger: dict | None, result: Callable[[], DataFrame]) -> DataFrame | StreamingQuery:
     """Start the query with its checkpoint.
 
@@ -35,20 +40,23 @@ def _run(writer, checkpoint: str, trigger: dict | None, result: Callable[[], Dat
     repeating trigger, such as ``{"processingTime": "1 minute"}``, the running
     query is returned at once.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    query = _start(writer, checkpoint, trigger)
     if trigger and not trigger.get("availableNow"):
         return query
     query.awaitTermination()
     return result()
 
 
-def _paths(spark: SparkSession, out: str | None, name: str, root: str) -> tuple[str, str]:
+def _paths(spark: SparkSession, out: str | None, name: str, root: str | DataFrame) -> tuple[str, str]:
+    """Folders for tables and checkpoints; a job that reads a stream instead of a folder must be given ``out``."""
+    if out is None and isinstance(root, DataFrame):
+        raise ValueError("name the output folder of a job that reads a stream")
     base = out or work_dir(spark, f"{name}/v{PLAN_VERSION}/{input_tag(root)}")
     return f"{base}/data", f"{base}/checkpoints"
 
 
 def stream_log_intake(
-    spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
+    spark: SparkSession, root: str | DataFrame, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Stamp, route, quarantine and archive logs as they arrive; return the routed records."""
@@ -70,7 +78,7 @@ def stream_log_intake(
 
 
 def stream_daily_active_devices(
-    spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
+    spark: SparkSession, root: str | DataFrame, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Keep the first-seen launch of each device and day; state for a day is dropped 25 hours after it starts.
@@ -94,7 +102,7 @@ def stream_daily_active_devices(
 
 
 def stream_cdc_routing(
-    spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
+    spark: SparkSession, root: str | DataFrame, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Route change entries as they arrive, however late; copies collapse in the keyed sink, the earliest arrival winning."""
@@ -111,7 +119,7 @@ def stream_cdc_routing(
 
 
 def stream_order_facts(
-    spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
+    spark: SparkSession, root: str | DataFrame, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Upsert order facts by id per micro-batch, late entries included; bad orders go to a rejects folder."""
@@ -134,7 +142,7 @@ def stream_order_facts(
 
 
 def stream_user_dimension(
-    spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
+    spark: SparkSession, root: str | DataFrame, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Upsert user versions by id per micro-batch; the largest change-log position wins whatever the arrival order."""
@@ -148,7 +156,7 @@ def stream_user_dimension(
 
 
 def stream_sale_detail(
-    spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
+    spark: SparkSession, root: str | DataFrame, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Sale-detail rows from orders and lines that arrived within an hour of each other, whichever batch brought them.
@@ -198,7 +206,7 @@ def stream_sale_detail(
 
 
 def stream_coupon_alerts(
-    spark: SparkSession, root: str, out: str | None = None, glob: str | None = None,
+    spark: SparkSession, root: str | DataFrame, out: str | None = None, glob: str | None = None,
     files_per_batch: int | None = None, trigger: dict | None = None, lateness: str = ALERT_LATENESS,
 ) -> DataFrame | StreamingQuery:
     """Coupon-abuse alerts of a live log stream, each written once, when the watermark has passed its whole minute.
