@@ -224,6 +224,19 @@ def resend_duplicates(logs: DataFrame) -> DataFrame:
     )
 
 
+def with_newest_before(logs: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Add ``newest_before``: the newest ``ingest_ts`` among rows of smaller ``seq``, null for the first.
+
+    Blocks of ``seq`` are worked out apart; a table of one row per block carries the newest time on.
+    """
+    rows = logs.withColumn("blk", F.floor(F.col("seq") / block))
+    newest = rows.groupBy("blk").agg(F.max("ingest_ts").alias("newest"))
+    so_far = F.max("newest").over(Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1))
+    in_block = F.max("ingest_ts").over(Window.partitionBy("blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = newest.select("blk", so_far.alias("earlier"))
+    return rows.withColumn("in_block", in_block).join(earlier, "blk").withColumn("newest_before", F.greatest("in_block", "earlier")).drop("blk", "in_block", "earlier")
+
+
 def arrival_lag(logs: DataFrame, block: int = 1 << 16) -> DataFrame:
     """How late each record reached the topic, summarised per collector and UTC day.
 

@@ -20,6 +20,7 @@ from shoplens.operators.orders import latest_by_id
 #: Largest arrival gap, in seconds, between a line and its order; bounds inclusive.
 JOIN_BOUND_SECONDS = 3600
 _INT = r"^\s*[+-]?\d+\s*$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def line_images(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
@@ -38,6 +39,7 @@ def line_images(feed: DataFrame, shared: DataFrame | None = None) -> DataFrame:
             *[c.alias(n) for n, c in text.items()],
             money(field_text(obj, "order_price")).alias("order_price"),
             F.when(num.rlike(_INT), num.try_cast("int")).alias("sku_num"),
+            F.when(num.rlike(_DIGITS), num.try_cast("bigint")).alias("quantity"),
             "record",
         )
     )
@@ -120,6 +122,7 @@ def wide(matched: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
         dt.alias("dt"),
         F.greatest(F.col("l_ingest_ts"), F.col("o_ingest_ts")).alias("sale_ts"),
         F.col("u_first_seen").alias("user_first_seen"),
+        F.col("l_quantity").alias("quantity"),
     )
 
 

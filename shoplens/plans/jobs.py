@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.json import field_text, with_object
-from shoplens.operators import activity, alerts, cdc, intake, orders, sales, users
+from shoplens.operators import activity, alerts, baskets, cdc, history, intake, orders, sales, users
 from shoplens.plans.sales import sale_rows_of
 from shoplens.session import input_tag, work_dir
 from shoplens.sources.sinks import KeyedTable, PartTable, overwrite_partitions
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import no_rows, read_table
 
 #: Version of the jobs' output layout and rules; default folders of another version are never mixed in.
 JOB_VERSION = 5
@@ -120,6 +120,11 @@ def sale_table(path: str) -> KeyedTable:
     return KeyedTable(path, ["order_detail_id"], ["sale_ts", "run"], ["dt"])
 
 
+def sale_day_table(path: str) -> KeyedTable:
+    """Sale rows by day and line id, so that a day is read alone; a line whose order changed its day is marked as moved."""
+    return KeyedTable(path, ["dt", "order_detail_id"], ["sale_ts", "run"], ["dt"])
+
+
 def sale_detail_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the sale-detail wide table and upsert it by line id into day partitions.
 
@@ -127,13 +132,64 @@ def sale_detail_job(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     path = _out(spark, out, "sale_detail", root)
     feed = read_table(spark, root, "change_feed")
-    table = sale_table(f"{path}/sales")
+    table = sale_day_table(f"{path}/sales")
     run = table.next_batch_id(spark)
-    rows = sale_rows_of(feed).select(*sales.SALE_COLUMNS, "sale_ts", F.lit(run).alias("run"))
-    table.upsert(rows, ignore=["run"])
+    rows = sale_rows_of(feed).select(*sales.SALE_COLUMNS, "quantity", "sale_ts", F.lit(False).alias("moved"), F.lit(run).alias("run"))
+    stored = table.latest(spark)
+    if stored is not None:
+        held = stored.filter("NOT moved")
+        day, since = F.col("new_dt"), F.col("new_ts")
+        both = held.join(rows.select("order_detail_id", F.col("dt").alias("new_dt"), F.col("sale_ts").alias("new_ts")), "order_detail_id")
+        moved = both.filter((day != F.col("dt")) & (since >= F.col("sale_ts"))).withColumns({"moved": F.lit(True), "sale_ts": since, "run": F.lit(run)})
+        older = both.filter((day != F.col("dt")) & (since < F.col("sale_ts"))).select("order_detail_id", day.alias("dt"))
+        rows = rows.join(older, ["order_detail_id", "dt"], "left_anti").select(*rows.columns).unionByName(moved.drop("new_dt", "new_ts"))
+    table.upsert(rows, ["run"], stored, run)
     table.compact(spark, COMPACT_AFTER)
     sales.line_rejects(feed).write.mode("overwrite").parquet(f"{path}/rejects")
-    return table.latest(spark, rows).select(*sales.SALE_COLUMNS)
+    return stored_sales(spark, path, rows).select(*sales.SALE_COLUMNS)
+
+
+def stored_sales(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The sale table that ``sale_detail_job`` keeps under ``path``; filters on ``dt`` read those days only."""
+    return sale_day_table(f"{path}/sales").latest(spark, like).filter("NOT moved")
+
+
+def sku_sales_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the sale table up to date, then the sales per product and day, of which only days with changes are redone."""
+    path = _out(spark, out, "sku_sales", root)
+    sale_detail_job(spark, root, path)
+    table, daily = sale_day_table(f"{path}/sales"), KeyedTable(f"{path}/daily", ["dt", "sku_id"], ["run"], ["dt"])
+    done, run = max(daily.batch_ids(spark), default=-1), table.batch_ids(spark)[-1]
+    changes = [table.batch(spark, i) for i in range(done + 1, run + 1)]
+    days = {row.dt for rows in changes if rows is not None for row in rows.select("dt").distinct().collect()}
+    columns = ["dt", "sku_id", "lines", "units", "amount", "flash_share"]
+    sold = baskets.sold_daily(stored_sales(spark, path, _no_sales(spark)).filter(F.col("dt").isin(days)))
+    # A product whose only sale moved to another day leaves a row without lines.
+    stored = daily.latest(spark)
+    if stored is not None:
+        gone = stored.filter(F.col("dt").isin(days)).select("dt", "sku_id").subtract(sold.select("dt", "sku_id"))
+        sold = sold.unionByName(gone.withColumn("lines", F.lit(0).cast("bigint")), allowMissingColumns=True)
+    daily.write_batch(sold.withColumn("run", F.lit(run)), run)
+    return daily.latest(spark, sold.withColumn("run", F.lit(run))).filter("lines > 0").select(*columns)
+
+
+def _no_sales(spark: SparkSession) -> DataFrame:
+    none = sale_rows_of(no_rows(spark, "change_feed"))
+    return none.select(*sales.SALE_COLUMNS, "quantity", "sale_ts", F.lit(False).alias("moved"), F.lit(0).alias("run"))
+
+
+def row_history_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the history of all shop table rows, one folder per table, and return it."""
+    path = _out(spark, out, "row_history", root)
+    found = history.row_history(read_table(spark, root, "change_feed"))
+    overwrite_partitions(found, path, ["table_name"])
+    return stored_history(spark, path, found)
+
+
+def stored_history(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The history that ``row_history_job`` keeps under ``path``; ``operators.history.as_of`` reads a table's past state from it."""
+    schema = (like or history.row_history(no_rows(spark, "change_feed"))).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]

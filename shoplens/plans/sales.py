@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import ms_between
-from shoplens.operators import cdc, orders, sales, users
+from shoplens.operators import baskets, cdc, orders, sales, users
 from shoplens.sources.tables import read_table
 
 
@@ -88,6 +88,11 @@ def late_user_sales_recovery(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def skus_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products bought in one order, and how much more often than by chance."""
+    return baskets.bought_together(sale_rows(spark, root))
+
+
 def line_records(spark: SparkSession, root: str) -> DataFrame:
     """Every inserted order-line image with a non-empty id, typed."""
     return sales.line_versions(_feed(spark, root)).select(

@@ -11,10 +11,14 @@ later reads start from.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import work_dir
+
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
@@ -52,6 +56,14 @@ def read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFram
         raise
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the session's shared work folder and read it back, so later steps never recompute it."""
+    spark = df.sparkSession
+    path = work_dir(spark, f"steps/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class PartTable:
     """Rows that are only ever added, in folders ``<part>=<value>/batch_id=N`` of plain Parquet.
 
