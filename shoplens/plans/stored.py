@@ -8,39 +8,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import money_sum
 from shoplens.functions.time import as_date
 from shoplens.operators import activity, intake, orders
-from shoplens.sources.sinks import PartTable
+from shoplens.sources.sinks import MovingTable, PartTable
 from shoplens.sources.tables import no_rows
 
-#: Numbers of ids in one block. Ids grow with time, so a batch of new rows touches few blocks.
-ID_BLOCK = 100_000
-#: Blocks that ids which are no numbers are spread over.
-OTHER_BLOCKS = 64
-
-
-def id_block(key: Column) -> Column:
-    """The block of ids that a row is stored in: ids that follow each other share one."""
-    number = F.floor(F.when(key.rlike(r"^\d{1,18}$"), key.try_cast("bigint")) / ID_BLOCK)
-    return F.coalesce(number.cast("string"), F.concat(F.lit("x"), F.pmod(F.xxhash64(key), F.lit(OTHER_BLOCKS))))
-
-
-def blocks_of(rows: DataFrame, column: str = "block") -> set[str]:
-    """The blocks that the rows of one batch touch."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
-
-
 class DayTables:
     """First launches and valid orders in tables partitioned by their UTC day."""
 
     def __init__(self, path: str):
         self.launches = PartTable(f"{path}/launches")
-        self.orders = PartTable(f"{path}/orders")
-        self.order_days = PartTable(f"{path}/order_days", "block")
+        self.orders = MovingTable(f"{path}/orders", "dt", ["entry_id", "pos"])
 
     def add_logs(self, logs: DataFrame, batch_id: int) -> None:
         """Store the earliest launch in the batch of each device and day."""
@@ -54,30 +36,12 @@ class DayTables:
     @staticmethod
     def _orders(feed: DataFrame) -> DataFrame:
         return orders.valid(feed).select(
-            F.col("create_date").alias("dt"), "id", F.col("create_hour").alias("hour"), "total_amount", "entry_id", "pos",
-            F.lit(False).alias("moved"), id_block(F.col("id")).alias("block"),
+            F.col("create_date").alias("dt"), "id", F.col("create_hour").alias("hour"), "total_amount", "entry_id", "pos"
         )
 
     def add_feed(self, feed: DataFrame, batch_id: int) -> None:
-        """Store the newest version of each order in the batch under its day.
-
-        An order that was stored under another day before is marked as moved
-        there. Its earlier days come from a small table by blocks of ids, of
-        which only the blocks in the batch are read. Versions older than the
-        stored one, which the feed delivered late, are left out.
-        """
-        spark = feed.sparkSession
-        new = self._orders(feed).persist()
-        known = self.order_days.read(spark, new.select("block", "id", "dt", "entry_id", "pos"), blocks_of(new), upto=batch_id - 1)
-        position = F.struct("entry_id", "pos")
-        newest = known.groupBy("id").agg(F.max(position).alias("newest"))
-        live = new.join(newest, "id", "left").filter(F.col("newest").isNull() | (position >= F.col("newest"))).drop("newest").persist()
-        before = known.select("id", F.col("dt").alias("day")).distinct()
-        moved = live.join(before, "id").filter("day != dt").withColumns({"dt": F.col("day"), "moved": F.lit(True)}).drop("day")
-        self.orders.write(live.unionByName(moved).drop("block"), batch_id)
-        self.order_days.write(live.select("block", "id", "dt", "entry_id", "pos"), batch_id)
-        live.unpersist()
-        new.unpersist()
+        """Store the newest version of each order in the batch under its day."""
+        self.orders.write(self._orders(feed), batch_id)
 
     def hourly(self, spark: SparkSession, day: str | dt.date | None = None, every_day: bool = False) -> DataFrame:
         """``dt, hour, active_devices, orders, order_amount`` of the hours with any, for one day: by default today in UTC.
@@ -90,8 +54,6 @@ class DayTables:
         launches = self.launches.read(spark, self._launches(logs), values).filter(wanted)
         firsts = launches.groupBy("dt", "mid").agg(F.min(F.struct("ingest_ts", "seq", "hour")).alias("first"))
         active = firsts.groupBy("dt", F.col("first.hour").alias("hour")).agg(F.count("*").alias("active_devices"))
-        versions = self.orders.read(spark, self._orders(feed).drop("block"), values).filter(wanted)
-        newest = F.max_by(F.struct("hour", "total_amount", "moved"), F.struct("entry_id", "pos")).alias("order")
-        held = versions.groupBy("dt", "id").agg(newest).filter("NOT order.moved").select("dt", "order.*")
+        held = self.orders.read(spark, self._orders(feed), values).filter(wanted)
         sold = held.groupBy("dt", "hour").agg(F.count("*").alias("orders"), money_sum(F.col("total_amount")).alias("order_amount"))
         return active.join(sold, ["dt", "hour"], "full_outer").fillna(0).select("dt", "hour", "active_devices", "orders", "order_amount")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.session import work_dir
@@ -100,6 +100,65 @@ class PartTable:
         return max((int(batch) for _, batch in partition_folders(spark, self.path, [self.part, "batch_id"])), default=-1) + 1
 
 
+#: Numbers of ids in one block. Ids grow with time, so a batch of new rows touches few blocks.
+ID_BLOCK = 100_000
+#: Blocks that ids which are no numbers are spread over.
+OTHER_BLOCKS = 64
+
+
+def id_block(key: Column) -> Column:
+    """The block of ids that a row is stored in: ids that follow each other share one."""
+    number = F.floor(F.when(key.rlike(r"^\d{1,18}$"), key.try_cast("bigint")) / ID_BLOCK)
+    return F.coalesce(number.cast("string"), F.concat(F.lit("x"), F.pmod(F.xxhash64(key), F.lit(OTHER_BLOCKS))))
+
+
+def values_of(rows: DataFrame, column: str) -> set[str]:
+    """The distinct values of a part column in the rows of one batch, as text."""
+    return {str(row[0]) for row in rows.select(column).distinct().collect()}
+
+
+def newest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key, the one with the largest order columns, found by a map-side combined max."""
+    others = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("r")).select(*keys, "r.*")
+
+
+class MovingTable:
+    """Rows keyed by ``id`` and stored by a part that may change with a new version, such as an order's day.
+
+    A row that was stored in another part before is marked there as moved, so
+    each part can be read by itself. Earlier parts come from a small table by
+    blocks of ids, of which a batch reads only the blocks it touches.
+    """
+
+    def __init__(self, path: str, part: str, order: list[str]):
+        self.rows, self.places = PartTable(f"{path}/rows", part), PartTable(f"{path}/places", "id_block")
+        self.part, self.order = part, order
+
+    def write(self, new: DataFrame, batch_id: int) -> None:
+        """Store one row per id; a version older than the stored one, delivered late, is left out."""
+        spark, position = new.sparkSession, F.struct(*self.order)
+        new = new.withColumns({"moved": F.lit(False), "id_block": id_block(F.col("id"))}).persist()
+        place = ["id_block", "id", self.part, *self.order]
+        known = self.places.read(spark, new.select(*place), values_of(new, "id_block"), upto=batch_id - 1)
+        newest = known.groupBy("id").agg(F.max(position).alias("newest"))
+        live = new.join(newest, "id", "left").filter(F.col("newest").isNull() | (position >= F.col("newest"))).drop("newest").persist()
+        before = known.select("id", F.col(self.part).alias("old_part")).distinct()
+        moved = live.join(before, "id").filter(F.col("old_part") != F.col(self.part))
+        moved = moved.withColumns({self.part: F.col("old_part"), "moved": F.lit(True)}).drop("old_part")
+        self.rows.write(live.unionByName(moved).drop("id_block"), batch_id)
+        self.places.write(live.select(*place), batch_id)
+        live.unpersist()
+        new.unpersist()
+
+    def read(self, spark: SparkSession, like: DataFrame, values: set[str] | None = None, upto: int | None = None) -> DataFrame:
+        """The newest row per id, with the columns of ``like``, of some parts (default: all)."""
+        rows = self.rows.read(spark, like.withColumn("moved", F.lit(False)), values, upto=upto)
+        if values is not None:
+            rows = rows.filter(F.col(self.part).cast("string").isin(values))
+        return newest_rows(rows, [self.part, "id"], self.order).filter("NOT moved").select(*like.columns)
+
+
 class KeyedTable:
     """A keyed table on Parquet: append batches idempotently, read the latest row per key.
 
@@ -193,10 +252,7 @@ class KeyedTable:
         return self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        others = [c for c in rows.columns if c not in self.keys]
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), F.struct(*self.order)).alias("r")).select(
-            *self.keys, "r.*"
-        )
+        return newest_rows(rows, self.keys, self.order)
 
     def upsert(
         self, df: DataFrame, ignore: list[str] | None = None, stored: DataFrame | None = None, batch_id: int | None = None

@@ -18,14 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import alerts, cdc, intake, orders, sales, users
 from shoplens.plans import jobs
 from shoplens.session import input_tag, work_dir
-from shoplens.sources.sinks import KeyedTable, PartTable
+from shoplens.sources.sinks import KeyedTable, MovingTable, PartTable, id_block, newest_rows, values_of
 from shoplens.sources.tables import no_rows, spread_stream, stream_table
 
 #: Allowed lateness of behaviour events for the alert windows.
 ALERT_LATENESS = "10 minutes"
 #: Version of the stateful plans. A checkpoint belongs to one version of a query;
 #: bump this when a plan's state changes so default folders start fresh.
-PLAN_VERSION = 5
+PLAN_VERSION = 6
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -161,46 +161,61 @@ def stream_sale_detail(
 ) -> DataFrame | StreamingQuery:
     """Sale-detail rows from orders and lines that arrived within an hour of each other, whichever batch brought them.
 
-    Each micro-batch stores its orders and lines, then joins the stored rows of
-    every order it touched, those of its buyers included, so an entry that the
-    feed delivers late still meets its other half. The user dimension is its own stream into a keyed table of
-    versions; a sale takes the buyer's latest version that had arrived by the
-    sale's time, and sales whose buyer has not arrived yet are left out, as a
-    live run must. With a repeating trigger the user stream keeps running beside
-    the returned query, as one of ``spark.streams.active``.
+    Orders, lines and user versions are stored by blocks of ids. Each
+    micro-batch adds its own and works out the sales of every order it touched,
+    by a new order, line or version of the buyer, from the blocks that hold
+    them: what it reads does not grow with the tables, and an entry that the feed
+    delivers late still meets its other half. A sale takes the buyer's latest
+    version that had arrived by the sale's time, and is left out while there is
+    none, as a live run must.
     """
     data, ckpt = _paths(spark, out, "stream_sale_detail", root)
-    stream_user_dimension(spark, root, f"{data}/user_dimension", glob, files_per_batch, trigger)
-    user_versions = jobs.user_table(f"{data}/user_dimension/data/users")
     # Of copies of one entry, the earliest arrival counts.
     newest = ["entry_id", "pos", "arrival_rank"]
     arrival_rank = -F.unix_micros("ingest_ts")
-    order_rows = KeyedTable(f"{data}/orders", ["id"], newest)
-    line_rows = KeyedTable(f"{data}/lines", ["id"], newest)
+    order_rows = PartTable(f"{data}/orders", "block")
+    line_rows = MovingTable(f"{data}/lines", "block", newest)
+    user_rows = PartTable(f"{data}/users", "block")
+    buyers = PartTable(f"{data}/buyers", "buyer_block")
     table = jobs.sale_table(f"{data}/sales")
+
+    of_feed = lambda feed: (
+        orders.valid(feed).withColumns({"arrival_rank": arrival_rank, "block": id_block(F.col("id"))}),
+        sales.line_versions(feed).filter(F.col("order_price").isNotNull() & F.col("order_id").isNotNull()),
+        users.versions(feed).withColumn("block", id_block(F.col("id"))),
+    )
+    placed = lambda lines: newest_rows(lines.withColumns({"arrival_rank": arrival_rank, "block": id_block(F.col("order_id"))}), ["id"], newest)
+    bought = lambda rows: rows.filter(F.col("user_id").isNotNull()).select(
+        id_block(F.col("user_id")).alias("buyer_block"), "user_id", F.col("id").alias("order_id"), "block"
+    )
     sale_rows = lambda matched, known: sales.wide_as_of(matched, known).select(*sales.SALE_COLUMNS, "sale_ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        new_orders = orders.valid(batch)
-        new_lines = sales.line_versions(batch).filter(F.col("order_price").isNotNull())
-        order_rows.write_batch(new_orders.withColumn("arrival_rank", arrival_rank), batch_id)
-        line_rows.write_batch(new_lines.withColumn("arrival_rank", arrival_rank), batch_id)
-        stored_orders = order_rows.latest(spark)
-        buyers = users.versions(batch).select(F.col("id").alias("user_id")).distinct()
-        of_buyers = stored_orders.join(buyers, "user_id", "left_semi")
-        touched = of_buyers.select("id").union(new_orders.select("id")).union(new_lines.select("order_id")).distinct().toDF("order_id")
-        stored_lines = line_rows.latest(spark).join(touched, "order_id", "left_semi")
+        new_orders, lines, new_users = (rows.persist() for rows in of_feed(batch))
+        new_lines = placed(lines)
+        order_rows.write(new_orders, batch_id)
+        line_rows.write(new_lines, batch_id)
+        user_rows.write(new_users, batch_id)
+        buyers.write(bought(new_orders), batch_id)
+        known_buyers = buyers.read(spark, bought(new_orders), values_of(new_users, "block"), upto=batch_id)
+        of_buyers = known_buyers.join(new_users.select(F.col("id").alias("user_id")), "user_id", "left_semi").select("order_id", "block")
+        touched = of_buyers.union(new_orders.select("id", "block")).union(new_lines.select("order_id", "block")).distinct().persist()
+        blocks = values_of(touched, "block")
+        wanted = touched.select("order_id")
+        stored_orders = newest_rows(order_rows.read(spark, new_orders, blocks, upto=batch_id), ["id"], newest)
+        stored_orders = stored_orders.join(wanted, F.col("id") == F.col("order_id"), "left_semi").persist()
+        stored_lines = line_rows.read(spark, new_lines, blocks, upto=batch_id).join(wanted, "order_id", "left_semi")
+        known = user_rows.read(spark, new_users, values_of(bought(stored_orders), "buyer_block"), upto=batch_id)
         matched = sales.interval_join(stored_lines, stored_orders)
-        known = user_versions.versions(spark)
-        if known is not None:
-            table.write_batch(sale_rows(matched, known).withColumn("run", F.lit(batch_id)), batch_id)
-        batch.unpersist()
+        table.write_batch(sale_rows(matched, known).withColumn("run", F.lit(batch_id)), batch_id)
+        for rows in (stored_orders, touched, new_orders, lines, new_users, batch):
+            rows.unpersist()
 
-    feed = stream_table(spark, root, "change_feed", glob, files_per_batch)
+    feed = cdc.row_changes(stream_table(spark, root, "change_feed", glob, files_per_batch))
     cols = ["order_detail_id", "order_id", "user_id", "user_gender", "user_age", "user_level", "sku_price", "sku_name", "dt"]
-    none = no_rows(spark, "change_feed")
-    like = sale_rows(sales.interval_join(sales.line_versions(none), orders.valid(none)), users.versions(none))
+    no_orders, no_lines, no_users = of_feed(no_rows(spark, "change_feed"))
+    like = sale_rows(sales.interval_join(no_lines, no_orders), no_users)
     result = lambda: table.latest(spark, like).select(*cols)
     return _run(feed.writeStream.foreachBatch(write), f"{ckpt}/sales", trigger, result)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shoplens.sources import sinks
 from shoplens.sources.sinks import KeyedTable, overwrite_partitions
 
 
@@ -64,3 +65,22 @@ def test_rewriting_a_day_replaces_only_that_day(spark, scratch):
     overwrite_partitions(_rows(spark, [("a", 1, "x", "d1")]), path, ["day"])
     got = sorted((r.id, r.day) for r in spark.read.parquet(path).collect())
     assert got == [("a", "d1"), ("b", "d2")]
+
+
+def test_rows_stored_by_blocks_of_ids_are_read_alone(spark, scratch, monkeypatch):
+    """A later batch opens no file of other blocks, and a row that moves to another part leaves the old one."""
+    monkeypatch.setattr(sinks, "ID_BLOCK", 10)
+    table = sinks.MovingTable(f"{scratch}/t", "day", ["pos"])
+    rows = lambda ids, pos, day: _rows(spark, [(str(i), pos, f"v{pos}", day) for i in ids])
+    like = rows([], 0, "")
+    for batch in range(6):
+        table.write(rows(range(10 * batch, 10 * batch + 10), 1, f"d{batch}"), batch)
+    table.write(rows([3, 57], 2, "d9"), 6)
+    table.write(rows([3], 0, "late"), 7)
+    day = table.read(spark, like, {"d0"})
+    assert sorted(int(r.id) for r in day.collect()) == [0, 1, 2, 4, 5, 6, 7, 8, 9]
+    assert all("day=d0" in file for file in day.inputFiles())
+    assert {r.id: r.v for r in table.read(spark, like, {"d9"}).collect()} == {"3": "v2", "57": "v2"}
+    places = table.places.read(spark, like.select("id"), {"5"})
+    assert all("id_block=5" in file for file in places.inputFiles()) and places.count() == 11
+    assert table.read(spark, like).count() == 60
