@@ -38,7 +38,13 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` (null included) is in ``kept``; rows that repeat an id share one fate."""
-    ids = kept.select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept_id"]), "left_semi")
+def keep_rows(docs: DataFrame, kept: DataFrame, text_key: Column | None = None) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` (null included) is in ``kept``; rows that repeat an id share one fate.
+
+    With ``text_key``, an expression over the column ``text``, the row's key must
+    be in the column ``text_key`` of ``kept`` as well: rows that repeat an id with another text are judged apart.
+    """
+    names = ["doc_id"] if text_key is None else ["doc_id", "text_key"]
+    found = kept.select(*(F.col(name).alias(f"__kept_{name}") for name in names))
+    same = docs["doc_id"].eqNullSafe(found["__kept_doc_id"])
+    return docs.join(found, same if text_key is None else same & (text_key == found["__kept_text_key"]), "left_semi")

@@ -112,5 +112,16 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` per distinct text, with its own columns: the one with the largest id."""
-    return keep_rows(docs, exact_duplicates(docs, keep="largest").filter("kept"))
+    """One row of ``docs`` per distinct text, with its own columns: the one with the largest id.
+
+    Of rows that repeat that id with the same text, the one whose other columns have the smallest hash stays.
+    """
+    kept = exact_duplicates(docs, keep="largest").filter("kept").select("doc_id", F.col("text_sha256").alias("text_key"))
+    repeated = store(kept.groupBy("doc_id", "text_key").agg(F.count("*").alias("n")).filter("n > 1"), "repeated-rows")
+    key = F.sha2(F.coalesce("text", F.lit("")), 256)
+    if repeated.isEmpty():
+        return keep_rows(docs, kept, key)
+    hashed = [f.name for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]
+    copies = keep_rows(docs, repeated, key).groupBy("doc_id", key.alias("__key")).agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*hashed)).alias("row"))
+    once = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]) & (kept["text_key"] == repeated["text_key"]), "left_anti")
+    return keep_rows(docs, once, key).union(copies.select("row.*"))

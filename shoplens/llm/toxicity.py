@@ -130,7 +130,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the model does not call toxic, with their own columns."""
+    """The rows of ``docs`` that the model does not call toxic, with their own columns. Each row is judged by its own text."""
+    held_out, key = fold("doc_id", 3) == 1, F.xxhash64(F.coalesce("text", F.lit("")))
+    model = fit(docs, labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    keyed = docs.select(F.struct("doc_id", key.alias("text_key")).alias("doc_id"), "text")
     # Stored first: a filter on the score would be pushed below the term vectors and split each text once per word.
-    scores = store(toxicity_scores(docs, labels, fold("doc_id", 3) == 1), "toxicity-scores")
-    return keep_rows(docs, scores.filter(F.col("predicted") == 0))
+    scores = store(score(model, keyed), "toxicity-scores")
+    return keep_rows(docs, scores.filter(F.col("score") < THRESHOLD).select("doc_id.*"), key)
