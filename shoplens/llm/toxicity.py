@@ -19,8 +19,9 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector
+from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -33,6 +34,8 @@ STEM = 6
 FEATURES = 1 << 17
 #: Terms are used if their chi-squared relation to the labels is no chance: the probability that any term is chosen by chance.
 CHANCE = 0.05
+#: Terms in this share of the training texts are used as well: alone they may say nothing, but their pairs can.
+FREQUENT = 0.05
 #: The model is fitted on at most this many labelled rows, the first in hash order.
 MAX_TRAINING_ROWS = 20_000
 #: Texts scoring at least this are toxic.
@@ -84,8 +87,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
 
     At most ``max_rows`` labels are used, so they can be broadcast to the one
     scan that picks their texts, and training takes the same effort at any
-    corpus size. Where the labels are all equal, there are none, or no term is
-    related to them, the result is the score that every text gets: the mean label, or 0.
+    corpus size. Where the labels are all equal, there are none, or no term can
+    be used, the result is the score that every text gets: the mean label, or 0.
     """
     known = labels.select(F.col("doc_id").alias("label_id"), F.col("label").cast("double").alias("label"))
     sample = known.dropna().orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows)
@@ -95,14 +98,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     kinds = [row.label for row in rows.select("label").distinct().limit(2).collect()]
     if len(kinds) < 2:
         return kinds[0] if kinds else 0.0
-    choice = UnivariateFeatureSelector(selectionMode="fwe", outputCol="chosen")
+    choice = UnivariateFeatureSelector(selectionMode="fwe", outputCol="related")
     chosen = choice.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE).fit(rows)
-    if not chosen.selectedFeatures:
-        return rows.agg(F.avg("label")).first()[0]
+    known = rows.agg(F.count("*").alias("rows"), F.avg("label").alias("mean"), Summarizer.numNonZeros(F.col("features")).alias("texts")).first()
+    frequent = (known.texts.toArray() >= FREQUENT * known.rows).nonzero()[0].tolist()
+    used = sorted({*chosen.selectedFeatures, *frequent})
+    if not used:
+        return known.mean
+    slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=used)
     machine = FMClassifier(
-        featuresCol="chosen", factorSize=4, stepSize=0.1, maxIter=100, regParam=1e-3, initStd=0.01, solver="adamW", seed=7
+        featuresCol="chosen", factorSize=4, stepSize=0.1, maxIter=100, regParam=1e-3, initStd=0.1, solver="adamW", seed=7
     )
-    return PipelineModel([chosen, machine.fit(chosen.transform(rows))])
+    return PipelineModel([slicer, machine.fit(slicer.transform(rows))])
 
 
 def score(model: PipelineModel | float, docs: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
                 raise ValueError("not an ARC file of version 1 or 2")
             names = FIELDS[version]
         values = line.decode("latin-1").split(" ")
-        if len(values) != len(names) or not values[-1].isdigit():
+        if len(values) != len(names) or not values[-1].isdigit() or not re.fullmatch(r"\d{4,14}", values[2]):
             raise ValueError(f"header does not have the {len(names)} fields of its version at byte {at}")
         body = end + 1
         stop = body + int(values[-1])
@@ -77,14 +77,43 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             at += 1
 
 
+def _sound_records(content: bytes | None) -> tuple[list[tuple[int, dict[str, str], bytes]], str | None]:
+    """The records of a plain or gzip-compressed ARC file up to its first fault, and the fault."""
+    found = []
+    try:
+        content = content or b""
+        for record in arc_records(_gunzip(content) if content.startswith(b"\x1f\x8b") else content):
+            found.append(record)
+    except (ValueError, zlib.error) as fault:
+        return found, str(fault)
+    return found, None
+
+
+def arc_faults(archives: DataFrame) -> DataFrame:
+    """``archive, records, fault`` of every archive that can't be read to its end; ``read_arcs`` has the records before the fault."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read = [(name, *_sound_records(content.as_py())) for name, content in zip(batch.column(0).to_pylist(), batch.column(1))]
+            rows = [(name, len(records), fault) for name, records, fault in read if fault]
+            columns = zip(*rows) if rows else ([], [], [])
+            types = (pa.string(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["archive", "records", "fault"])
+
+    return archives.select("archive", "content").mapInArrow(run, "archive string, records bigint, fault string")
+
+
 def read_arcs(archives: DataFrame) -> DataFrame:
-    """One row per record of ``archives`` (``archive`` name, ``content`` binary), HTTP headers split from the payload."""
+    """One row per record of ``archives`` (``archive`` name, ``content`` binary, gzip-compressed or not), HTTP headers split from the payload.
+
+    An archive with a fault gives its records before the fault; see ``arc_faults``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = []
-                for offset, fields, body in arc_records(content.as_py() or b""):
+                for offset, fields, body in _sound_records(content.as_py())[0]:
                     http, found, payload = body.partition(END) if body.startswith(b"HTTP/") else (b"", b"", body)
                     record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}#{offset}")
                     digest = hashlib.sha256(payload).hexdigest()
@@ -99,7 +128,7 @@ def _warc_record(row: dict) -> bytes:
     """A WARC record without the two line ends that close it."""
     payload = b"" if row["refers_to"] else row["payload"]
     block = row["http"] + payload
-    d = row["date"]
+    d = row["date"] + "00000101000000"[len(row["date"]) :]  # older archives give no time of day
     fields = {
         "WARC-Type": "revisit" if row["refers_to"] else "response" if row["http"] else "resource",
         "WARC-Record-ID": f"<{row['record_id']}>",

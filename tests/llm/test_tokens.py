@@ -1,5 +1,6 @@
 """Tokens, archives, fingerprints and mixing: exact round trips and stated properties on small made-up rows."""
 
+import gzip
 import random
 
 import numpy as np
@@ -77,6 +78,20 @@ def test_broken_archives_are_refused():
             list(warc.arc_records(bad))
 
 
+def test_compressed_and_broken_archives(spark, scratch):
+    """Compressed as a whole or record by record; records before a fault are kept and the fault is reported."""
+    plain = _arc(1, [b"abc", b"defg"]).replace(b"20240304010203", b"202403")
+    cut = plain.index(b"http://x/0")
+    contents = {"plain": plain, "whole": gzip.compress(plain), "parts": gzip.compress(plain[:cut]) + gzip.compress(plain[cut:]), "bad": plain[:-3], "none": b"x"}
+    archives = spark.createDataFrame([(n, bytearray(c)) for n, c in contents.items()], "archive string, content binary")
+    records = warc.read_arcs(archives)
+    found = sorted((r.archive, bytes(r.payload)) for r in records.collect())
+    assert found == sorted([("bad", b"abc")] + [(n, p) for n in ("plain", "whole", "parts") for p in (b"abc", b"defg")])
+    assert {(r.archive, r.records) for r in warc.arc_faults(archives).collect()} == {("bad", 1), ("none", 0)}
+    warc.write_warcs(records, f"{scratch}/warc", F.struct("archive", "offset"))
+    assert {r.date for r in warc.read_warcs(spark, f"{scratch}/warc").collect()} == {"2024-03-01T00:00:00Z"}
+
+
 def test_marks_follow_the_definition(spark, docs):
     words = [random.choice("abc") for _ in range(300)]
     rows = winnowing.fingerprints(docs([" ".join(words), "", None, "a b"])).orderBy("doc_id").collect()
@@ -179,3 +194,13 @@ def test_words_that_begin_like_insults_are_harmless(spark, docs):
 
 def test_repeated_words_add_terms():
     assert set(toxicity.terms("Grob grob grob")) == {"grob", "grob 2"}
+
+
+def test_toxicity_learns_terms_that_matter_only_in_company(spark, docs):
+    """Toxic if a text holds exactly one of two made-up words; neither word alone says anything."""
+    random.seed(8)
+    held = [(i % 2, i // 2 % 2) for i in range(1500)]
+    texts = [" ".join(random.choices(TEXT.split(), k=20) + ["alpho"] * a + ["bevit"] * b) for a, b in held]
+    labels = spark.createDataFrame([(i, int(a != b)) for i, (a, b) in enumerate(held)], "doc_id bigint, toxic int")
+    rows = toxicity.toxicity_scores(docs(texts), labels, F.col("doc_id") % 7 == 0).filter("held_out").collect()
+    assert sum(r.predicted == (held[r.doc_id][0] != held[r.doc_id][1]) for r in rows) >= 0.98 * len(rows) > 200
