@@ -63,3 +63,16 @@ def nonempty_string(obj: Column, key: str) -> Column:
 def blank_to_null(text: Column) -> Column:
     """Empty text becomes null; change-feed images store SQL nulls as empty strings."""
     return F.when(text != F.lit(""), text)
+
+
+def field_as_written(obj: Column, text: Column, key: str) -> Column:
+    """``field_text``, but a number keeps the digits it has in the text of the object: ``1.50`` stays ``1.50``.
+
+    VARIANT keeps a number's value only. Of the places where the text gives the
+    key a number, the last with that value is taken.
+    """
+    plain, value = field_text(obj, key), F.try_variant_get(obj, f"$.{key}", "double")
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value)
+    kind = F.schema_of_variant(F.try_variant_get(obj, f"$.{key}", "variant"))
+    return F.when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.try_element_at(same, F.lit(-1)), plain)).otherwise(plain)

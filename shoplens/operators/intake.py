@@ -121,15 +121,11 @@ def decode_launches(logs: DataFrame) -> DataFrame:
 def decode_events(logs: DataFrame) -> DataFrame:
     """Behaviour records: every parsed log whose type is not exactly 'startup', absent type included."""
     obj = F.col("obj")
-    return (
-        parsed(logs)
-        .filter(~is_launch_type(obj))
-        .select(
-            "seq",
-            *[field_text(obj, f).alias(f) for f in EVENT_FIELDS],
-            field_text(obj, "type").alias("log_type"),
-            *_time_columns(),
-        )
+    return parsed(logs).filter(~is_launch_type(obj)).select(
+        "seq",
+        *[js.field_as_written(obj, F.col("body"), f).alias(f) for f in EVENT_FIELDS],
+        field_text(obj, "type").alias("log_type"),
+        *_time_columns(),
     )
 
 

@@ -229,3 +229,9 @@ def test_age_bands_and_shares(spark):
     assert {r.gender: r.share for r in search.gender_share(df).collect()} == {"M": 80.0, "F": 20.0}
     empty = df.limit(0)
     assert {r.gender: r.share for r in search.gender_share(empty).collect()} == {"M": 0.0, "F": 0.0}
+
+
+def test_numbers_in_events_keep_their_digits_as_written(spark):
+    body = '{"type": "event", "mid": "m", "pgid": 1.50, "npgid": 7, "itemid": "07", "uid": null, "os": 1e3, "evid": "a\\u0041"}'
+    row = intake.decode_events(logs(spark, [(1, at("2024-01-02", "09:00:00"), body)])).first()
+    assert (row.pgid, row.npgid, row.itemid, row.uid, row.os, row.evid, row.area) == ("1.50", "7", "07", None, "1e3", "aA", None)

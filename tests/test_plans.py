@@ -85,3 +85,12 @@ def test_rejects_and_parsed_logs_cover_every_row(spark, data_dir):
 def test_unknown_metric_is_an_error(spark, data_dir):
     with pytest.raises(ValueError):
         dashboard.hourly_vs_yesterday(spark, str(data_dir / "sf0.001"), metric="clicks")
+
+
+def test_hourly_order_amounts_are_the_sums_of_valid_orders(spark, data_dir):
+    root, want = str(data_dir / "sf0.01"), {10: {}, 9: {}}
+    for r in orders.valid_orders(spark, root).filter("create_date IN (DATE '2024-03-10', DATE '2024-03-09')").collect():
+        hours = want[r.create_date.day]
+        hours[r.create_hour] = hours.get(r.create_hour, 0) + r.total_amount
+    row = dashboard.hourly_vs_yesterday(spark, root, "order_amount").first()
+    assert want[10] and (row.today, row.yesterday) == tuple({h: float(v) for h, v in want[d].items()} for d in (10, 9))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import streaming
+from shoplens.operators import intake
 from shoplens.plans import activity, feed, jobs, logs
 from shoplens.plans import sales as sale_plans
 from shoplens.sources.sinks import KeyedTable
@@ -71,8 +72,14 @@ def test_dau_stream_keys_equal_the_batch_table(spark, data_dir, scratch, landing
     want = activity.daily_active_devices(spark, str(data_dir / "sf0.001"))
     got_keys = _rows(got.select("log_date", "mid"))
     assert len(got_keys) == len(set(got_keys))
-    assert set(got_keys) <= set(_rows(want.select("log_date", "mid")))
-    assert len(got_keys) >= 0.98 * want.count()
+    # Only a key whose launches all arrive after one of two days later may be absent.
+    newest, in_time = dt.date.min, set()
+    launches = intake.launches(read_table(spark, str(data_dir / "sf0.001"), "app_logs")).select("seq", "log_date", "mid")
+    for r in sorted(launches.collect()):
+        if newest == dt.date.min or newest - r.log_date < dt.timedelta(days=2):
+            in_time.add((r.log_date, r.mid))
+        newest = max(newest, r.log_date)
+    assert in_time <= set(got_keys) <= set(_rows(want.select("log_date", "mid"))) and in_time
 
 
 def test_change_feed_streams_equal_the_batch_jobs(spark, data_dir, scratch, landing):
