@@ -1,7 +1,9 @@
-"""Launch and order tables by day, kept current batch by batch, and the figures that are read from them.
+"""Tables by day, and the figures that are read from them.
 
 A report opens only the folders of the day it is about, however long the tables
-have grown, and no log or feed entry is parsed again.
+have grown, and no log or feed entry is parsed again. ``orders_by_day`` and
+``sales_by_day`` are written when a report first asks for them after the feed
+has changed; ``DayTables`` are kept current batch by batch from running feeds.
 """
 
 from __future__ import annotations
@@ -13,9 +15,33 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import money_sum
 from shoplens.functions.time import as_date
-from shoplens.operators import activity, intake, orders
-from shoplens.sources.sinks import MovingTable, PartTable
-from shoplens.sources.tables import no_rows
+from shoplens.operators import activity, intake, orders, sales
+from shoplens.plans.sales import sale_rows_of
+from shoplens.session import input_tag, work_dir
+from shoplens.sources.sinks import MovingTable, PartTable, written_once
+from shoplens.sources.tables import no_rows, read_table, table_state
+
+#: Version of the columns and rules of the tables by day; those of another version are never read.
+DAYS_VERSION = 1
+
+
+def _by_day(spark: SparkSession, root: str, name: str, rows: DataFrame, day: str) -> DataFrame:
+    state = table_state(spark, root, "change_feed")
+    return written_once(rows, work_dir(spark, f"{name}/v{DAYS_VERSION}/{input_tag(root)}/{state}"), day)
+
+
+def orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """What reports need of every valid order, from a table partitioned by ``create_date``."""
+    rows = orders.valid(read_table(spark, root, "change_feed"))
+    columns = ["id", "province_id", "total_amount", "create_hour", "create_date"]
+    return _by_day(spark, root, "orders_by_day", rows.select(*columns), "create_date")
+
+
+def sales_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The sale-detail wide table, partitioned by ``dt``."""
+    rows = sale_rows_of(read_table(spark, root, "change_feed")).select(*sales.SALE_COLUMNS)
+    return _by_day(spark, root, "sales_by_day", rows, "dt")
+
 
 class DayTables:
     """First launches and valid orders in tables partitioned by their UTC day."""

@@ -35,12 +35,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
     )
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose names match a pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def partition_folders(spark: SparkSession, path: str, columns: list[str]) -> list[tuple[str, ...]]:
     """Values of the partition folders ``<column>=<value>/...`` under ``path``; only folder names are listed, no files."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    pattern = hadoop.Path("/".join([path, *(f"{column}=*" for column in columns)]))
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    parts = [status.getPath().toString().split("/")[-len(columns) :] for status in found or []]
+    found = _matches(spark, "/".join([path, *(f"{column}=*" for column in columns)]))
+    parts = [name.split("/")[-len(columns) :] for name in found]
     return [tuple(part.split("=", 1)[1] for part in folder) for folder in parts]
 
 
@@ -64,6 +69,21 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_once(df: DataFrame, folder: str, part: str) -> DataFrame:
+    """``df`` read back from a table partitioned by ``part``, which only the first call for ``folder`` writes.
+
+    Filters on ``part`` open those partitions alone. Every write has a folder of
+    its own and only finished ones are read, so a job that was lost half-way, or
+    two at the same time, do no harm.
+    """
+    spark = df.sparkSession
+    finished = sorted(_matches(spark, f"{folder}/*/_SUCCESS"))
+    path = finished[0].rsplit("/", 1)[0] if finished else f"{folder}/{uuid.uuid4().hex}"
+    if not finished:
+        df.hint("rebalance", part).write.partitionBy(part).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 class PartTable:
     """Rows that are only ever added, in folders ``<part>=<value>/batch_id=N`` of plain Parquet.
 

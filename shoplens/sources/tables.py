@@ -91,6 +91,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table.repartition(SPREAD_KEYS[name]) if wanted else table
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> str:
+    """Text that changes when files of a raw table are added, removed or written anew; no file list reaches the driver."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = files.getContentSummary(path)
+    return f"{files.getFileStatus(path).getModificationTime()}-{held.getFileCount()}-{held.getLength()}"
+
+
 def no_rows(spark: SparkSession, name: str) -> DataFrame:
     """A raw table without rows, from which operators derive the columns of their results."""
     return spark.createDataFrame([], SCHEMAS[name])
