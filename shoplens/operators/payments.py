@@ -11,6 +11,9 @@ from shoplens.functions.time import parse_stamp
 from shoplens.operators import cdc
 from shoplens.operators.orders import PAID, latest_by_id
 
+#: What is kept of an order's latest image, with its place in the change log.
+IMAGE = ["user_id", "total_amount", "expire_time", "entry_id", "pos"]
+
 
 def received(feed: DataFrame) -> DataFrame:
     """``id, order_id, amount`` of every payment, its latest image winning; an unreadable amount is null."""
@@ -21,7 +24,7 @@ def received(feed: DataFrame) -> DataFrame:
 
 
 def order_states(feed: DataFrame) -> DataFrame:
-    """One row per order id: its latest valid image (``held``, null for none) and when it was first seen as paid.
+    """One row per order id: fields and position of its latest valid image (null for none) and when it was first seen as paid.
 
     The latest image and the earliest time are the same however often an entry
     was delivered, so the feed is grouped once, by order, and not deduplicated before.
@@ -38,11 +41,23 @@ def order_states(feed: DataFrame) -> DataFrame:
         (text("order_status") == PAID).alias("paid"),
     ).filter("order_id IS NOT NULL")
     valid = (F.col("op") == "INSERT") & F.col("total_amount").isNotNull() & F.col("create_time").isNotNull()
-    image = F.struct("user_id", "total_amount", "expire_time", "entry_id", "pos")
     return rows.groupBy("order_id").agg(
-        F.max_by(image, F.when(valid, F.struct("entry_id", "pos"))).alias("held"),
+        F.max_by(F.struct(*IMAGE), F.when(valid, F.struct("entry_id", "pos"))).alias("held"),
         F.min(F.when(F.col("paid"), F.col("execute_ts"))).alias("paid_at"),
-    )
+    ).select("order_id", "held.*", "paid_at")
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """``order_states`` of several parts of the feed put together."""
+    newest = F.max_by(F.struct(*IMAGE), F.struct("entry_id", "pos")).alias("held")
+    return states.groupBy("order_id").agg(newest, F.min("paid_at").alias("paid_at")).select("order_id", "held.*", "paid_at")
+
+
+def overdue(states: DataFrame, now_ms: int) -> DataFrame:
+    """Orders whose payment time ended before a time (in epoch ms) and that were not paid by then."""
+    ended = F.unix_millis("expire_time") < now_ms
+    late = states.filter(ended & (F.col("paid_at").isNull() | (F.col("paid_at") > F.col("expire_time"))))
+    return late.select("order_id", "user_id", "total_amount", "expire_time", "paid_at")
 
 
 def reconcile(feed: DataFrame) -> DataFrame:
@@ -54,10 +69,10 @@ def reconcile(feed: DataFrame) -> DataFrame:
     not marked as paid; else ``ok``.
     """
     paid = received(feed).groupBy("order_id").agg(F.count("*").alias("payments"), F.sum("amount").alias("exact"), money_sum(F.col("amount")).alias("paid_amount"))
-    both = order_states(feed).join(paid, "order_id", "full_outer").filter("held IS NOT NULL OR payments IS NOT NULL")
-    marked, amount = F.col("paid_at").isNotNull(), F.col("held.total_amount")
+    both = order_states(feed).join(paid, "order_id", "full_outer").filter("total_amount IS NOT NULL OR payments IS NOT NULL")
+    marked, amount = F.col("paid_at").isNotNull(), F.col("total_amount")
     finding = (
-        F.when(F.col("held").isNull(), "no_order")
+        F.when(amount.isNull(), "no_order")
         .when(F.col("payments").isNull(), F.when(marked, "payment_missing").otherwise("open"))
         .when(~amount.eqNullSafe(F.coalesce("exact", F.lit(0))), "amount_differs")
         .when(~marked, "not_marked")

@@ -18,6 +18,7 @@ from shoplens.streaming.jobs import (
     stream_sale_detail,
     stream_user_dimension,
 )
+from shoplens.streaming.payments import stream_unpaid_orders
 
 __all__ = [
     "stream_cdc_routing",
@@ -27,5 +28,6 @@ __all__ = [
     "stream_log_intake",
     "stream_order_facts",
     "stream_sale_detail",
+    "stream_unpaid_orders",
     "stream_user_dimension",
 ]
