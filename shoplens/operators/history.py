@@ -35,7 +35,8 @@ def row_history(feed: DataFrame) -> DataFrame:
     late deliveries of an entry change nothing.
 
     Versions are first numbered within each day, then days are put together, so
-    a row that changes all the time is not sorted in one task.
+    a row that changes all the time is not sorted in one task. There is about one
+    such day per version, so the days are never broadcast.
     """
     kept = cdc.row_changes(feed).filter(F.col("op").isin(OPS))
     parsed = cdc.elements(cdc.entries_once(kept, ["entry_id", "ingest_ts", "execute_ts", "table_name", "op", "rows"]))
@@ -64,7 +65,7 @@ def row_history(feed: DataFrame) -> DataFrame:
     )
     valid_to = F.coalesce("next", "day_after")
     before = F.when(F.col("nth") == 1, F.col("day_before")).otherwise(F.col("fields_before"))
-    return numbered.join(around, [*row, "day"]).select(
+    return numbered.join(around.hint("merge"), [*row, "day"]).select(
         *row,
         (F.col("earlier") + F.col("nth")).alias("version"),
         "op",

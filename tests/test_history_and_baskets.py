@@ -30,6 +30,11 @@ def test_past_states_are_read_back_whatever_the_order_of_arrival(spark):
     assert [at(h) for h in (-1, 0, 29, 30, 49, 50, 79, 80)] == [[], ["a"], ["a"], ["b"], ["b"], [], [], ["c"]]
 
 
+def test_versions_are_never_gathered_in_one_place(spark):
+    plan = history.row_history(feed(spark, [(1, NOON, "user_info", "INSERT", [{"id": "1"}])]))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_pairs_of_large_baskets_are_all_counted(spark, monkeypatch):
     monkeypatch.setattr(baskets, "SPLIT", 7)
     orders = {"o1": [str(i) for i in range(40)], "o2": ["3", "3", "9"], "o3": ["9"], "o4": ["", None]}
