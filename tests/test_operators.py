@@ -114,6 +114,17 @@ def test_window_summary_matches_brute_force(spark):
     assert got == {(r.w.start, r.u, r.i, r.n) for r in brute}
 
 
+def _shuffles(df):
+    """Number of shuffles in the plan, which may hold no join."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    return plan.count("Exchange ")
+
+
+def test_window_summary_shuffles_events_once(spark):
+    assert _shuffles(alerts.window_summary(_events(spark, [(1, at("2024-01-01", "01:00:00"), coupon("m1", "a"))]))) == 1
+
+
 def _order(oid, user, created="2024-01-01 10:00:00", amount="10.00"):
     return {"id": oid, "user_id": user, "total_amount": amount, "create_time": created, "order_status": "1001", "consignee_tel": ""}
 
