@@ -125,6 +125,13 @@ def test_window_summary_shuffles_events_once(spark):
     assert _shuffles(alerts.window_summary(_events(spark, [(1, at("2024-01-01", "01:00:00"), coupon("m1", "a"))]))) == 1
 
 
+CLAIM = (1, at("2024-01-01", "01:00:00"), coupon("m1", "a"))
+
+
+def test_alerts_shuffle_events_once(spark):
+    assert _shuffles(alerts.alerts(_events(spark, [CLAIM]))) == 1
+
+
 def _order(oid, user, created="2024-01-01 10:00:00", amount="10.00"):
     return {"id": oid, "user_id": user, "total_amount": amount, "create_time": created, "order_status": "1001", "consignee_tel": ""}
 
