@@ -132,6 +132,10 @@ def test_alerts_shuffle_events_once(spark):
     assert _shuffles(alerts.alerts(_events(spark, [CLAIM]))) == 1
 
 
+def test_device_history_reads_alerts_without_a_join(spark):
+    assert _shuffles(alerts.device_history(_events(spark, [CLAIM]))) <= 3
+
+
 def _order(oid, user, created="2024-01-01 10:00:00", amount="10.00"):
     return {"id": oid, "user_id": user, "total_amount": amount, "create_time": created, "order_status": "1001", "consignee_tel": ""}
 
