@@ -140,6 +140,10 @@ def test_alert_windows_shuffle_events_once(spark):
     assert _shuffles(alerts.alert_windows(_events(spark, [CLAIM]))) == 1
 
 
+def test_claims_of_alerts_shuffle_events_once(spark):
+    assert _shuffles(alerts.claims_of_alerts(_events(spark, [CLAIM]))) == 1
+
+
 def _order(oid, user, created="2024-01-01 10:00:00", amount="10.00"):
     return {"id": oid, "user_id": user, "total_amount": amount, "create_time": created, "order_status": "1001", "consignee_tel": ""}
 
