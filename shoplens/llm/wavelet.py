@@ -14,9 +14,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,12 @@ TOKENIZER = "byte_bpe_50k.json"
 END = 2
 #: A shard is closed once it holds this many tokens; a document is never split.
 SHARD = 1 << 20
-#: Characters encoded at once, and words remembered by each worker.
+#: Characters encoded at once, new words given to the tokenizer as one text.
 CHUNK = 1 << 20
+JOINED = 256
+#: A worker forgets its words once it holds more of them, or more ids of them.
 REMEMBERED = 1 << 20
-LONGEST_REMEMBERED = 64
+REMEMBERED_IDS = 1 << 23
 
 SHARDS = "part int, nth int, before bigint, n bigint, doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
 
@@ -135,7 +138,9 @@ class Encoder:
     """Runs a tokenizer once per distinct word.
 
     A space before something visible always starts a new word, so the words
-    between such spaces have the same ids alone as in their text.
+    between such spaces have the same ids alone as in their text. New words are
+    therefore encoded many at a time, and each token that begins with a space
+    begins the next word.
     """
 
     #: A space that is followed by more white space or ends the text.
@@ -146,27 +151,53 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.bits = (self._tokenizer.get_vocab_size() - 1).bit_length()
-        self._known: dict[str, bytes] = {}  # ids of words with a space before them
-
-    def _run(self, pieces: list[str]) -> list[bytes]:
+        size = self._tokenizer.get_vocab_size()
+        self.bits = (size - 1).bit_length()
+        self.dtype = np.dtype(np.uint16 if self.bits <= 16 else np.uint32)
+        self._spaced = np.zeros(size, bool)  # tokens that begin with a space, which byte-level files write as Ġ
+        self._spaced[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: defaultdict[str, int] = defaultdict()  # words with a space before them, numbered as they come
+        self._known.default_factory = self._known.__len__
+        self._starts = self._lengths = np.empty(0, np.int64)  # where the ids of each word lie in _ids
+        self._ids = np.empty(0, self.dtype)
+
+    def _run(self, pieces: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("I", one.ids).tobytes() for one in found]
+        return [np.array(one.ids, self.dtype) for one in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode and remember words."""
+        # A word that holds more spaces is encoded alone, as its tokens do not show where it ends.
+        alone = np.fromiter((" " in word for word in words), bool, len(words))
+        order = np.argsort(alone, kind="stable")
+        plain = [" " + words[i] for i in order[: len(words) - np.count_nonzero(alone)]]
+        joined = self._run(["".join(plain[i : i + JOINED]) for i in range(0, len(plain), JOINED)])
+        others = self._run([" " + words[i] for i in order[len(plain) :]])
+        ids = np.concatenate([self._ids[:0], *joined])
+        starts = np.concatenate([np.flatnonzero(self._spaced[ids]), len(ids) + np.cumsum([0, *map(len, others)])])
+        places = np.empty((2, len(words)), np.int64)
+        places[:, order] = starts[:-1] + len(self._ids), np.diff(starts)
+        self._starts, self._lengths = np.concatenate([self._starts, places[0]]), np.concatenate([self._lengths, places[1]])
+        self._ids = np.concatenate([self._ids, ids, *others])
 
     def encode(self, batch: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
+        if len(self._known) > REMEMBERED or len(self._ids) > REMEMBERED_IDS:
+            self._forget()
         split = [self._word.split(text) if self._other_space.search(text) else text.split(" ") for text in batch]
         heads = self._run([words.pop(0) for words in split])
-        new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = list(set().union(*split))
-        self._known.update(zip(new, self._run([" " + word for word in new])))
-        for head, words in zip(heads, split):
-            yield np.frombuffer(head + b"".join(map(self._known.__getitem__, words)), np.uint32)
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self._known[word]
+        words = np.fromiter(map(self._known.__getitem__, chain.from_iterable(split)), np.int64)
+        if len(self._known) > len(self._starts):
+            self._learn(list(islice(self._known, len(self._starts), None)))
+        lengths = self._lengths[words]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self._ids[np.repeat(self._starts[words] - ends[:-1], lengths) + np.arange(ends[-1])]
+        cuts = ends[np.cumsum([0, *map(len, split)])]
+        for head, start, end in zip(heads, cuts, cuts[1:]):
+            yield np.concatenate([head, ids[start:end]])
 
 
 @lru_cache(1)
@@ -200,8 +231,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _encoder(source), TaskContext.get().partitionId()
-        small = np.uint16 if encoder.bits <= 16 else np.uint32
-        end = np.array([END], small)
+        end = np.array([END], encoder.dtype)
         nth = before = n = 0
         doc_ids, lengths, tokens = [], [], []
 
@@ -215,7 +245,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
             for found, doc_id in zip(encoder.encode(group), ids):
                 doc_ids.append(doc_id)
                 lengths.append(len(found) + 1)
-                tokens += [found.astype(small), end]
+                tokens += [found, end]
                 n += len(found) + 1
                 if n >= SHARD:
                     yield shard()

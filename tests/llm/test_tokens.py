@@ -38,6 +38,19 @@ def test_token_files_round_trip(spark, docs, tokenizers, scratch):
         start += len(ids)
 
 
+def test_new_words_share_calls_of_the_tokenizer(tokenizers, monkeypatch):
+    """Texts encode as in the library, also after words were forgotten, and new words do not go to it one by one."""
+    path = f"{tokenizers}/{wavelet.TOKENIZER}"
+    library, encoder, pieces = Tokenizer.from_file(path), wavelet.Encoder(path), []
+    run = encoder._run
+    monkeypatch.setattr(encoder, "_run", lambda texts: pieces.extend(texts) or run(texts))
+    monkeypatch.setattr(wavelet, "REMEMBERED", 1500)
+    for start in (0, 1000, 500):
+        batch = [" ".join(f"w{i}.\nx" for i in range(start, start + 1000)), "a  b \n c ", ""]
+        assert [ids.tolist() for ids in encoder.encode(batch)] == [library.encode(text, add_special_tokens=False).ids for text in batch]
+    assert len(pieces) < 50
+
+
 def test_wavelet_matrix_answers_like_a_list():
     ids = np.random.default_rng(1).integers(0, 300, 3000).astype(np.uint16)
     matrix, listed = wavelet.WaveletMatrix(wavelet.WaveletMatrix.planes(ids, 9), len(ids)), ids.tolist()
